@@ -8,3 +8,16 @@ over DataFrames or Columns, so jobs compose with ``DataFrame.transform``.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    # Functions of this package that run on executors (pandas UDFs, partition
+    # writers) are pickled with their code, so workers need no installed copy.
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

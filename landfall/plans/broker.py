@@ -200,3 +200,55 @@ def approx_heavy_keys(spark: SparkSession, tables_dir: str, share: float = 0.01)
     return counts.where(F.col("approx_records") >= F.lit(share) * total).select(
         utf8_text(F.col("key")).alias("key_text"), "approx_records"
     )
+
+
+def name_tokens(row, options):
+    """Caller code for :func:`landfall.operators.rows.process_rows`: one row per word of
+    the record key's text at least ``min_length`` long; a record without a key
+    yields one row of NULLs."""
+    key = row.get("key_text")
+    if key is None:
+        yield None
+        return
+    for word in key.replace("-", " ").split():
+        if len(word) >= options.get("min_length", 1):
+            yield {"topic": row["topic"], "partition": row["partition"], "offset": row["offset"], "token": word}
+
+
+def process_rows(spark: SparkSession, tables_dir: str, min_length: int = 4) -> DataFrame:
+    """Run caller code over every broker record with the job's options (here: key tokens)."""
+    from landfall.operators.rows import process_rows as run_rows
+    from landfall.sources.broker import utf8_text
+
+    records = broker_log(spark, tables_dir).select(*POSITION, utf8_text(F.col("key")).alias("key_text"))
+    return run_rows(records, name_tokens, "topic string, partition int, offset long, token string",
+                    {"min_length": min_length})
+
+
+def upsert_messages_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest version of every message id across the raw table and the broker.
+
+    Versions are ordered by version time (NULL lowest), then broker before
+    raw at equal times, then topic, partition, offset, then run id, name and
+    location. One partially aggregated max per id picks the winner, so an id
+    with many versions never gathers them in one place.
+    """
+    from landfall.schemas import RAW_COLUMNS
+
+    raw = read_table(spark, tables_dir, "raw_messages").select(*RAW_COLUMNS).where(F.col("id").isNotNull())
+    null_s = F.lit(None).cast("string")
+    raw_v = raw.select("id", F.struct(
+        F.col("insertion_timestamp").alias("t"), F.lit(0).alias("src"),
+        null_s.alias("topic"), F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"),
+        F.col("run_id"), F.col("name"), F.col("location")).alias("v"))
+    dec = decoded_messages(broker_log(spark, tables_dir)).where(
+        (F.col("status") == STATUS_OK) & F.col("id").isNotNull())
+    broker_v = dec.select("id", F.struct(
+        F.col("timestamp").alias("t"), F.lit(1).alias("src"), "topic", "partition", "offset",
+        null_s.alias("run_id"), F.col("name"), F.col("location")).alias("v"))
+    best = raw_v.unionByName(broker_v).groupBy("id").agg(F.max("v").alias("w"))
+    return best.select(
+        "id", F.col("w.name").alias("name"), F.col("w.location").alias("location"),
+        F.when(F.col("w.src") == 1, F.lit("broker")).otherwise(F.lit("raw")).alias("source"),
+        F.col("w.t").alias("updated_at"),
+    )

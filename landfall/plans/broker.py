@@ -252,3 +252,53 @@ def upsert_messages_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(F.col("w.src") == 1, F.lit("broker")).otherwise(F.lit("raw")).alias("source"),
         F.col("w.t").alias("updated_at"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return, where no message decoding is involved.
+TOPIC_SCAN_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType, headers
+FROM broker_records WHERE topic IN ('ingest.messages', 'ingest.replay')
+"""
+
+HEADER_ENTRIES_SQL = """
+SELECT topic, "partition", "offset", CAST(i - 1 AS INTEGER) AS position,
+  headers[i].key AS header_key, headers[i].value AS header_value
+FROM (SELECT *, generate_subscripts(headers, 1) AS i FROM broker_records WHERE len(headers) > 0)
+"""
+
+ISO_INSTANTS_SQL = """
+SELECT topic, "partition", "offset", strftime(timezone('UTC', "timestamp"), '%Y-%m-%dT%H:%M:%S.%gZ') AS ts_text
+FROM broker_records
+"""
+
+WEEK_START_SQL = """
+SELECT topic, "partition", "offset", CAST(date_trunc('week', timezone('UTC', "timestamp")) AS DATE) AS week_start
+FROM broker_records
+"""
+
+REDELIVERED_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies FROM broker_records GROUP BY ALL HAVING count(*) > 1
+"""
+
+OFFSET_GAPS_SQL = """
+SELECT topic, "partition", prev AS after_offset, "offset" AS before_offset, "offset" - prev - 1 AS missing
+FROM (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev
+      FROM (SELECT DISTINCT topic, "partition", "offset" FROM broker_records))
+WHERE "offset" - prev > 1
+"""
+
+LATE_RECORDS_SQL = """
+SELECT topic, "partition", "offset", "timestamp", max_before,
+  epoch_us(max_before) - epoch_us("timestamp") AS lateness_us
+FROM (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before
+      FROM (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp"
+            FROM broker_records))
+WHERE epoch_us(max_before) - epoch_us("timestamp") > 600000000
+"""
+
+HEAVY_KEYS_SQL = """
+SELECT decode(key) AS key_text, count(*) AS approx_records FROM broker_records WHERE key IS NOT NULL
+GROUP BY key HAVING count(*) >= 0.01 * (SELECT count(*) FROM broker_records WHERE key IS NOT NULL)
+"""

@@ -38,3 +38,16 @@ def compress_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed line's text packed as a gzip stream."""
     lines = read_table(spark, tables_dir, "landing_lines")
     return lines.select("source_file", "line_number", pack_gzip(F.col("value")).alias("packed"))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+LATE_FILES_SQL = """
+WITH files AS (
+  SELECT source_file, max(file_modified) AS file_modified,
+    try_strptime(nullif(regexp_extract(source_file, '(?:^|/)dt=(\\d{4}-\\d{2}-\\d{2})(?:/|$)', 1), ''), '%Y-%m-%d')::DATE AS path_date
+  FROM landing_lines GROUP BY source_file)
+SELECT source_file, path_date, file_modified,
+  epoch_us(file_modified) - epoch_us(timezone('UTC', (path_date + 1)::TIMESTAMP)) AS delay_us
+FROM files WHERE path_date IS NOT NULL
+  AND epoch_us(file_modified) >= epoch_us(timezone('UTC', (path_date + 1)::TIMESTAMP))
+"""

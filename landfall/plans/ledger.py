@@ -99,3 +99,16 @@ def format_iso_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ledger_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger's distinct changes with their static validity."""
     return table_changes(_mutations(spark, tables_dir), LEDGER)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs that
+# read the ledger as given.
+WEEKLY_LEDGER_AMOUNTS_SQL = """
+SELECT account_id, CAST(date_trunc('week', timezone('UTC', effective_timestamp)) AS DATE) AS week_start,
+  count(*) AS entries, CAST(sum(amount) AS BIGINT) AS total_amount
+FROM ledger GROUP BY ALL
+"""
+
+ISO_DATES_SQL = """
+SELECT id, strftime(CAST(timezone('UTC', effective_timestamp) AS DATE), '%Y-%m-%d') AS effective_date FROM ledger
+"""

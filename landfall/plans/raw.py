@@ -71,3 +71,39 @@ def weekly_location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = raw_table(spark, tables_dir)
     return raw.groupBy(week_start(F.col("insertion_timestamp")).alias("week_start"), "location").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("distinct_ids"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return; the tests compare each job with its statement.
+ROWS_WITH_LOCATION_SQL = """
+SELECT location, name, id, insertion_timestamp, run_id FROM raw_messages WHERE location IS NOT NULL
+"""
+
+ROWS_MISSING_LOCATION_SQL = """
+SELECT location, name, id, insertion_timestamp, run_id FROM raw_messages WHERE location IS NULL
+"""
+
+MESSAGE_DEFAULTS_SQL = """
+SELECT coalesce(location, 'UK') AS location, name, id, insertion_timestamp, run_id
+FROM raw_messages WHERE id IS NOT NULL AND name IS NOT NULL
+"""
+
+LATEST_PER_ID_SQL = """
+SELECT location, name, id, insertion_timestamp, run_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY insertion_timestamp DESC NULLS LAST,
+    run_id DESC NULLS LAST, name DESC NULLS LAST, location DESC NULLS LAST) AS rn
+  FROM raw_messages WHERE id IS NOT NULL) WHERE rn = 1
+"""
+
+RUN_AUDIT_SQL = """
+SELECT run_id, count(*) AS rows, count(DISTINCT id) AS distinct_ids,
+  count(*) FILTER (WHERE id IS NULL) AS null_ids, count(*) FILTER (WHERE location IS NULL) AS null_locations,
+  min(insertion_timestamp) AS first_insert, max(insertion_timestamp) AS last_insert
+FROM raw_messages GROUP BY run_id
+"""
+
+WEEKLY_LOCATION_COUNTS_SQL = """
+SELECT CAST(date_trunc('week', timezone('UTC', insertion_timestamp)) AS DATE) AS week_start, location,
+  count(*) AS rows, count(DISTINCT id) AS distinct_ids
+FROM raw_messages GROUP BY ALL
+"""

@@ -16,12 +16,12 @@ def _norm(v):
         return ("b", bytes(v))
     if isinstance(v, float):
         return ("f", None if math.isnan(v) else round(v, 9))
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if isinstance(v, dict):
         return ("m", tuple(sorted((k, _norm(x)) for k, x in v.items())))
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x) for x in v))
-    if hasattr(v, "asDict"):
-        return ("l", tuple(_norm(x) for x in v))
     return v
 
 

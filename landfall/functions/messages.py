@@ -53,16 +53,19 @@ UUID_PATTERN = (
 _GROUP_WIDTHS = (8, 4, 4, 4, 12)
 
 
+def _pad_groups(c: Column) -> Column:
+    # A valid id of 36 characters already has every group at full width.
+    parts = F.split(c, "-")
+    padded = F.concat_ws("-", *[F.lpad(parts.getItem(i), w, "0") for i, w in enumerate(_GROUP_WIDTHS)])
+    return F.lower(F.when(F.length(c) == 36, c).otherwise(padded))
+
+
 def canonical_uuid(c: Column) -> Column:
     """Lower-case a five-group hex id and left-pad its groups to 8-4-4-4-12.
 
     Returns NULL for NULL and for text that is not such an id.
     """
-    parts = F.split(c, "-")
-    padded = F.concat_ws(
-        "-", *[F.lpad(parts.getItem(i), w, "0") for i, w in enumerate(_GROUP_WIDTHS)]
-    )
-    return F.when(c.rlike(UUID_PATTERN), F.lower(padded))
+    return F.when(c.rlike(UUID_PATTERN), _pad_groups(c))
 
 
 def is_uuid_text(c: Column) -> Column:
@@ -78,6 +81,10 @@ def _as_text(v: Column) -> Column:
     return F.variant_get(v, "$", "string")
 
 
+def _may_nest(text: Column) -> Column:
+    return F.coalesce(text.startswith("{") | text.startswith("["), F.lit(False))
+
+
 def decode_messages(
     df: DataFrame,
     text_col: str = "value",
@@ -90,18 +97,26 @@ def decode_messages(
     ``id``, ``name`` and ``location`` (NULL unless ok), and one column per name
     in ``extra_text_fields`` holding that key's value when it is a JSON string.
     A NULL text is not ok, with reason NULL; callers decide what NULL means.
+
+    The fields are parsed as text, which is cheapest. A nested object or array
+    also reads as text, beginning with ``{`` or ``[``; only for such rows is the
+    text parsed a second time with VARIANT fields, which tells a nested value
+    from a string that merely starts with a bracket.
     """
-    fields = list(MESSAGE_FIELDS) + list(extra_text_fields)
-    schema = "array<struct<{}>>".format(
-        ", ".join([f"`{f}`: variant" for f in fields] + [f"`{_SENTINEL}`: boolean"])
-    )
+    fields = list(MESSAGE_FIELDS)
+    text_schema = "array<struct<{}>>".format(", ".join(
+        [f"`{f}`: string" for f in fields]
+        + [f"`{f}`: variant" for f in extra_text_fields]
+        + [f"`{_SENTINEL}`: boolean"]))
+    variant_schema = "array<struct<{}>>".format(", ".join(
+        [f"`{f}`: variant" for f in fields] + [f"`{_SENTINEL}`: boolean"]))
     wrapped = F.concat(F.lit("["), F.col(text_col), F.lit(f',{{"{_SENTINEL}":true}}]'))
     parsed_col = f"__{out}_parsed"
     # Parse once, as the output of a one-row generator: Catalyst cannot push a
     # filter on the decoded fields below a generator, so the parse is never
     # copied into a pushed-down filter and runs exactly once per text.
     staged = df.select(
-        "*", F.inline(F.array(F.struct(F.from_json(wrapped, schema, JSON_OPTIONS).alias(parsed_col))))
+        "*", F.inline(F.array(F.struct(F.from_json(wrapped, text_schema, JSON_OPTIONS).alias(parsed_col))))
     )
 
     p = F.col(parsed_col)
@@ -111,14 +126,18 @@ def decode_messages(
         & first.isNotNull()
         & F.coalesce(p.getItem(1).getField(_SENTINEL), F.lit(False))
     )
-    nested = _is_container(first["id"]) | _is_container(first["name"]) | _is_container(first["location"])
-    raw_id = _as_text(first["id"])
+    may_nest = _may_nest(first["id"]) | _may_nest(first["name"]) | _may_nest(first["location"])
+    second = F.from_json(wrapped, variant_schema, JSON_OPTIONS).getItem(0)
+    nested = F.when(
+        may_nest,
+        _is_container(second["id"]) | _is_container(second["name"]) | _is_container(second["location"]),
+    ).otherwise(F.lit(False))
+    raw_id = first["id"]
     bad_id = raw_id.isNotNull() & ~is_uuid_text(raw_id)
     text = F.col(text_col)
     reason = (
         F.when(text.isNull(), F.lit(None).cast("string"))
-        .when(text.rlike(r"^\s*\z"), F.lit(REASON_BLANK))
-        .when(~one_object, F.lit(REASON_NOT_ONE_OBJECT))
+        .when(~one_object, F.when(text.rlike(r"^\s*\z"), F.lit(REASON_BLANK)).otherwise(F.lit(REASON_NOT_ONE_OBJECT)))
         .when(nested, F.lit(REASON_NESTED))
         .when(bad_id, F.lit(REASON_BAD_ID))
     )
@@ -126,9 +145,9 @@ def decode_messages(
     members = [
         ok.alias("ok"),
         reason.alias("reason"),
-        F.when(ok, canonical_uuid(raw_id)).alias("id"),
-        F.when(ok, _as_text(first["name"])).alias("name"),
-        F.when(ok, _as_text(first["location"])).alias("location"),
+        F.when(ok & raw_id.isNotNull(), _pad_groups(raw_id)).alias("id"),
+        F.when(ok, first["name"]).alias("name"),
+        F.when(ok, first["location"]).alias("location"),
     ]
     for f in extra_text_fields:
         v = first[f]

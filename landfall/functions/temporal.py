@@ -59,18 +59,24 @@ def parse_iso_instant(text: Column) -> Column:
     offset is read as UTC wall time; a trailing ``[Region/City]`` is returned
     as ``zone`` and does not move the instant. Anything else gives a NULL
     instant.
-    """
-    def g(i):
-        return F.regexp_extract(text, SENT_AT_PATTERN, i)
 
+    One regular expression validates the shape; the parts then sit at fixed
+    positions or are cut out with plain string functions.
+    """
     matched = F.coalesce(text.rlike(SENT_AT_PATTERN), F.lit(False))
-    frac = F.rpad(F.substring(F.concat(g(7), F.lit("000000")), 1, 6), 6, "0")
-    seconds = F.concat(g(6), F.lit("."), frac).cast("decimal(8,6)")
-    wall = F.try_make_timestamp(
-        g(1).cast("int"), g(2).cast("int"), g(3).cast("int"),
-        g(4).cast("int"), g(5).cast("int"), seconds, F.lit("UTC"),
-    )
-    off = g(8)
+    t = F.when(matched, text)
+
+    def num(pos, n):
+        return F.substring(t, pos, n).cast("int")
+
+    # After the 19 characters of date and time: [.fraction][Z|+hh:mm|-hh:mm][[zone]]
+    rest = F.substring(t, 20, 1 << 20)
+    core = F.substring_index(rest, "[", 1)
+    frac_digits = F.regexp_extract(core, r"^\.(\d+)", 1)
+    frac = F.substring(F.concat(frac_digits, F.lit("000000")), 1, 6)
+    seconds = F.concat(F.substring(t, 18, 2), F.lit("."), frac).cast("decimal(8,6)")
+    wall = F.try_make_timestamp(num(1, 4), num(6, 2), num(9, 2), num(12, 2), num(15, 2), seconds, F.lit("UTC"))
+    off = F.substring(core, F.length(frac_digits) + F.when(F.length(frac_digits) > 0, F.lit(2)).otherwise(F.lit(1)), 6)
     off_sign = F.when(F.substring(off, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     off_minutes = F.when(
         (off == "") | (off == "Z"), F.lit(0)
@@ -78,5 +84,5 @@ def parse_iso_instant(text: Column) -> Column:
         off_sign * (F.substring(off, 2, 2).cast("int") * 60 + F.substring(off, 5, 2).cast("int"))
     )
     instant = F.timestamp_micros(F.unix_micros(wall) - off_minutes.cast("long") * 60_000_000)
-    zone = F.when(matched & (g(9) != ""), g(9))
-    return F.struct(zone.alias("zone"), F.when(matched, instant).alias("instant"))
+    zone = F.when(F.endswith(t, F.lit("]")), F.substring_index(F.substring_index(t, "[", -1), "]", 1))
+    return F.struct(zone.alias("zone"), instant.alias("instant"))

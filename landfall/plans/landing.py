@@ -30,7 +30,9 @@ def missing_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = decoded_landing_lines(spark, tables_dir).where(F.col("msg.ok") & F.col("msg.id").isNotNull())
     per_id = valid.groupBy(F.col("msg.id").alias("id")).agg(
         F.count(F.lit(1)).alias("lines"), F.min("source_file").alias("first_file"))
-    raw_ids = read_table(spark, tables_dir, "raw_messages").select("id").where(F.col("id").isNotNull())
+    # Raw ids repeat (reloads, retried loads); deduplicate them with a partial
+    # aggregation first so that a hot id cannot skew the anti-join.
+    raw_ids = read_table(spark, tables_dir, "raw_messages").select("id").where(F.col("id").isNotNull()).distinct()
     return per_id.join(raw_ids, "id", "left_anti")
 
 

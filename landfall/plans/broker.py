@@ -302,3 +302,12 @@ HEAVY_KEYS_SQL = """
 SELECT decode(key) AS key_text, count(*) AS approx_records FROM broker_records WHERE key IS NOT NULL
 GROUP BY key HAVING count(*) >= 0.01 * (SELECT count(*) FROM broker_records WHERE key IS NOT NULL)
 """
+
+
+def broker_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and decode status: records and distinct positions, to watch decode health."""
+    d = decoded_messages(broker_log(spark, tables_dir))
+    return d.groupBy("topic", "status").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("partition", "offset").alias("positions"),
+    )

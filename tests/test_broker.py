@@ -111,3 +111,10 @@ def test_upsert_matches_brute_force(spark, data_dir):
                   (msg[1], msg[2], "broker"))
     got = {r.id: (r.name, r.location, r.source) for r in broker.upsert_messages_by_id(spark, folder).collect()}
     assert got == {k: v[1] for k, v in best.items()}
+
+
+def test_status_counts_add_up(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    counts = broker.broker_status_counts(spark, folder).groupBy("topic").agg(F.sum("records").alias("n"))
+    want = broker.broker_log(spark, folder).groupBy("topic").count()
+    assert {r.topic: r.n for r in counts.collect()} == {r.topic: r["count"] for r in want.collect()}

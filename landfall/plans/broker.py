@@ -148,9 +148,14 @@ def late_records(spark: SparkSession, tables_dir: str, threshold_us: int = 10 *
 
 
 def lags(records: DataFrame) -> DataFrame:
-    """Distinct valid records with a parseable ``sent_at``, with ``lag_s``: record time minus sent time."""
-    d = with_sent_at(decoded_messages(distinct_positions(records)))
-    d = d.where((F.col("status") == STATUS_OK) & F.col("sent_at_utc").isNotNull())
+    """Distinct valid records with a parseable ``sent_at``, with ``lag_s``: record time minus sent time.
+
+    Records are decoded where they are read and only the few columns needed
+    are de-duplicated, so the shuffle carries positions and times, not values.
+    """
+    d = decoded_messages(records).where((F.col("status") == STATUS_OK) & F.col("sent_at").isNotNull())
+    d = distinct_positions(d.select(*POSITION, "timestamp", "status", "sent_at"))
+    d = with_sent_at(d).where(F.col("sent_at_utc").isNotNull())
     lag = (F.unix_micros("timestamp") - F.unix_micros("sent_at_utc")) / F.lit(1_000_000.0)
     return d.withColumn("lag_s", lag.cast("double"))
 

@@ -27,3 +27,13 @@ def write_json_lines(df: DataFrame, folder: str, compression: str | None = None)
 def read_lines(spark, folder: str) -> DataFrame:
     """Lines of every text file in ``folder``, decompressed by extension, as ``line``."""
     return spark.read.option("lineSep", "\n").text(folder).select(F.col("value").alias("line"))
+
+
+def write_lines(df: DataFrame, column: str, folder: str, compression: str | None = None) -> None:
+    """Write one text line per row from the string ``column`` into a new ``folder``.
+
+    Spark would write a NULL as a blank line, so a NULL fails the write.
+    """
+    checked = df.select(F.when(F.col(column).isNotNull(), F.col(column)).otherwise(
+        F.raise_error(F.lit(f"NULL in {column}; text lines cannot hold NULL"))).alias("value"))
+    checked.write.mode("errorifexists").option("compression", compression or "none").text(folder)

@@ -105,3 +105,29 @@ def headers_as_attributes(headers) -> F.Column:
             F.map_filter(acc, lambda k, v: k != e["key"]), F.create_map(e["key"], e["value"])
         ),
     )
+
+
+# Column decoders for record keys and values, chosen per field like the
+# connector's deserializers.
+def decode_string(c):
+    """Bytes as UTF-8 text, invalid sequences as U+FFFD."""
+    return utf8_text(c)
+
+
+def decode_bytes(c):
+    """Bytes unchanged."""
+    return c
+
+
+def decode_big_endian_int(c):
+    """Big-endian two's-complement integer of 1 to 8 bytes; NULL for other lengths."""
+    h = F.hex(c)
+    negative = F.substring(h, 1, 1) >= F.lit("8")
+    extended = F.when(negative, F.lpad(h, 16, "F")).otherwise(F.lpad(h, 16, "0"))
+    width = F.length(c)
+    return F.when((width >= 1) & (width <= 8), F.conv(extended, 16, -10).cast("long"))
+
+
+def decode_key_value(records: DataFrame, key_decoder=decode_string, value_decoder=decode_string) -> DataFrame:
+    """Decode ``key`` and ``value`` independently, keeping the record's metadata columns."""
+    return records.withColumns({"key": key_decoder(F.col("key")), "value": value_decoder(F.col("value"))})

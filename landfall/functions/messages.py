@@ -130,8 +130,13 @@ def decode_messages(
     second = F.from_json(wrapped, variant_schema, JSON_OPTIONS).getItem(0)
     nested = F.when(
         may_nest,
-        _is_container(second["id"]) | _is_container(second["name"]) | _is_container(second["location"]),
+        F.exists(F.array(second["id"], second["name"], second["location"]), _is_container),
     ).otherwise(F.lit(False))
+    # The second parse, for bracketed rows only, is also a generator output so
+    # that filters on the result never copy it.
+    nested_col = f"__{out}_nested"
+    staged = staged.select("*", F.inline(F.array(F.struct(nested.alias(nested_col)))))
+    nested = F.col(nested_col)
     raw_id = first["id"]
     bad_id = raw_id.isNotNull() & ~is_uuid_text(raw_id)
     text = F.col(text_col)
@@ -154,4 +159,4 @@ def decode_messages(
         members.append(
             F.when(ok & (F.schema_of_variant(v) == "STRING"), _as_text(v)).alias(f)
         )
-    return staged.withColumn(out, F.struct(*members)).drop(parsed_col)
+    return staged.withColumn(out, F.struct(*members)).drop(parsed_col, nested_col)

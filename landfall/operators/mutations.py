@@ -175,8 +175,15 @@ def _final_rows(events: DataFrame, spec: KeyedTable, group: list[str]) -> DataFr
 
 @dataclass
 class ApplyResult:
+    """The new table, the rejected changes, and the per-change events both derive from.
+
+    Persisting ``events`` lets a caller write ``table`` and ``rejected`` from
+    one evaluation of the fold.
+    """
+
     table: DataFrame
     rejected: DataFrame
+    events: DataFrame
 
 
 def rejected_changes(changes: DataFrame, events: DataFrame) -> DataFrame:
@@ -213,7 +220,7 @@ def apply_changes(
         raise ValueError("on_error must be 'fail' or 'route'")
     final = _final_rows(events, spec, [spec.key]).where(F.col("_state.exists"))
     rows = final.select(spec.key, *[F.col(f"_w_{c}.v").alias(c) for c in spec.writable])
-    return ApplyResult(untouched.unionByName(rows), rejected)
+    return ApplyResult(untouched.unionByName(rows), rejected, events)
 
 
 def daily_snapshots(base: DataFrame, mutations: DataFrame, spec: KeyedTable,

@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.staging import with_column_once
+
 MESSAGE_FIELDS = ("id", "name", "location")
 
 # Rejection reasons, one wording per cause.
@@ -115,9 +117,7 @@ def decode_messages(
     # Parse once, as the output of a one-row generator: Catalyst cannot push a
     # filter on the decoded fields below a generator, so the parse is never
     # copied into a pushed-down filter and runs exactly once per text.
-    staged = df.select(
-        "*", F.inline(F.array(F.struct(F.from_json(wrapped, text_schema, JSON_OPTIONS).alias(parsed_col))))
-    )
+    staged = with_column_once(df, parsed_col, F.from_json(wrapped, text_schema, JSON_OPTIONS))
 
     p = F.col(parsed_col)
     first = p.getItem(0)
@@ -135,7 +135,7 @@ def decode_messages(
     # The second parse, for bracketed rows only, is also a generator output so
     # that filters on the result never copy it.
     nested_col = f"__{out}_nested"
-    staged = staged.select("*", F.inline(F.array(F.struct(nested.alias(nested_col)))))
+    staged = with_column_once(staged, nested_col, nested)
     nested = F.col(nested_col)
     raw_id = first["id"]
     bad_id = raw_id.isNotNull() & ~is_uuid_text(raw_id)
@@ -146,6 +146,10 @@ def decode_messages(
         .when(nested, F.lit(REASON_NESTED))
         .when(bad_id, F.lit(REASON_BAD_ID))
     )
+    # The verdict is computed once per row; ``ok`` and every member read it.
+    reason_col = f"__{out}_reason"
+    staged = with_column_once(staged, reason_col, reason)
+    reason = F.col(reason_col)
     ok = text.isNotNull() & reason.isNull()
     members = [
         ok.alias("ok"),
@@ -159,4 +163,4 @@ def decode_messages(
         members.append(
             F.when(ok & (F.schema_of_variant(v) == "STRING"), _as_text(v)).alias(f)
         )
-    return staged.withColumn(out, F.struct(*members)).drop(parsed_col, nested_col)
+    return staged.withColumn(out, F.struct(*members)).drop(parsed_col, nested_col, reason_col)

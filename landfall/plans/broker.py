@@ -148,14 +148,17 @@ def late_records(spark: SparkSession, tables_dir: str, threshold_us: int = 10 *
 
 
 def lags(records: DataFrame) -> DataFrame:
-    """Distinct valid records with a parseable ``sent_at``, with ``lag_s``: record time minus sent time.
+    """Distinct valid records with ``sent_at`` text, with ``lag_s``: record time minus the
+    sent instant, NULL where the text does not parse.
 
     Records are decoded where they are read and only the few columns needed
     are de-duplicated, so the shuffle carries positions and times, not values.
+    Callers aggregate with functions that skip NULL rather than filtering on
+    ``lag_s``, which would make Spark evaluate the parse twice.
     """
     d = decoded_messages(records).where((F.col("status") == STATUS_OK) & F.col("sent_at").isNotNull())
     d = distinct_positions(d.select(*POSITION, "timestamp", "status", "sent_at"))
-    d = with_sent_at(d).where(F.col("sent_at_utc").isNotNull())
+    d = with_sent_at(d)
     lag = (F.unix_micros("timestamp") - F.unix_micros("sent_at_utc")) / F.lit(1_000_000.0)
     return d.withColumn("lag_s", lag.cast("double"))
 
@@ -163,15 +166,16 @@ def lags(records: DataFrame) -> DataFrame:
 def ingest_lag_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic: count, minimum, mean and maximum producer-to-broker delay in seconds."""
     return lags(broker_log(spark, tables_dir)).groupBy("topic").agg(
-        F.count(F.lit(1)).alias("records"), F.min("lag_s").alias("min_lag_s"),
+        F.count("lag_s").alias("records"), F.min("lag_s").alias("min_lag_s"),
         F.avg("lag_s").alias("avg_lag_s"), F.max("lag_s").alias("max_lag_s"),
-    )
+    ).where(F.col("records") > 0)
 
 
 def approx_lag_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per topic: median, 90th and 99th percentile of delay, rank error about 1/accuracy of n."""
     q = F.percentile_approx("lag_s", [0.5, 0.9, 0.99], accuracy)
-    return lags(broker_log(spark, tables_dir)).groupBy("topic").agg(q.alias("q")).select(
+    return lags(broker_log(spark, tables_dir)).groupBy("topic").agg(
+        q.alias("q"), F.count("lag_s").alias("n")).where(F.col("n") > 0).select(
         "topic", F.col("q")[0].alias("p50_lag_s"), F.col("q")[1].alias("p90_lag_s"),
         F.col("q")[2].alias("p99_lag_s"),
     )

@@ -61,7 +61,8 @@ def test_lag_quantiles_within_rank_error(spark, data_dir):
     lags = broker.lags(broker.broker_log(spark, folder)).select("topic", "lag_s").collect()
     by_topic = {}
     for r in lags:
-        by_topic.setdefault(r.topic, []).append(r.lag_s)
+        if r.lag_s is not None:
+            by_topic.setdefault(r.topic, []).append(r.lag_s)
     for r in broker.approx_lag_quantiles(spark, folder).collect():
         xs = sorted(by_topic[r.topic])
         n = len(xs)

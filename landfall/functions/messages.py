@@ -146,7 +146,7 @@ def decode_messages(
         .when(nested, F.lit(REASON_NESTED))
         .when(bad_id, F.lit(REASON_BAD_ID))
     )
-    # The verdict is computed once per row; ``ok`` and every member read it.
+    # The outcome is computed once per row; ``ok`` and every member read it.
     reason_col = f"__{out}_reason"
     staged = with_column_once(staged, reason_col, reason)
     reason = F.col(reason_col)

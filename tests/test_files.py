@@ -10,6 +10,7 @@ import zstandard
 
 from landfall.sources.files import read_text_lines
 
+# Made-up landed lines for the test.
 LINES = ['{"name":"a"}', "", "  spaced  ", "tab\there", "naïve 東区", '{"name":"a"}', "ends with CR\r"]
 
 

@@ -9,7 +9,8 @@ from landfall.functions.messages import canonical_uuid, decode_messages
 from landfall.sources.tables import read_table
 from tests.json_dialect import decode_message
 
-# Lines and their expected (id, name, location), or None when rejected.
+# Made-up lines for the test, many deliberately malformed, with their expected
+# (id, name, location), or None when rejected.
 CASES = [
     ('{"name":"a"}', (None, "a", None)),
     ('{"name":"a","location":null}', (None, "a", None)),

@@ -13,6 +13,7 @@ def _unpack(spark, values):
 
 
 def test_unpack_cases(spark):
+    # Made-up payloads; the truncated, empty and plain ones are deliberately broken gzip.
     two = gzip.compress(b"ab") + gzip.compress(b"cd")
     truncated = gzip.compress(b"hello world" * 10)[:-6]
     got = _unpack(spark, [gzip.compress(b""), gzip.compress("é\n東".encode()), two,
@@ -40,6 +41,7 @@ def test_round_trip(spark, texts):
 
 
 def test_plain_payload_is_utf8_repaired(spark):
+    # Deliberately invalid UTF-8, made up for the test.
     df = spark.createDataFrame([(b"a\xffb",), (None,)], "p binary")
     rows = with_payload_text(df, "p", F.lit(False), "ok", "text").collect()
     assert (rows[0].ok, rows[0].text) == (True, "a�b")

@@ -55,6 +55,7 @@ def test_tagged_outputs_and_undeclared_tag(people):
 
 
 def test_key_value_decoders(spark):
+    # Made-up records; one value is deliberately invalid UTF-8.
     rows = [(b"\x00\x01", b"caf\xc3\xa9", "t", 0, 1, None, 0, None),
             (b"\xff\xff\xff\xff\xff\xff\xff\xfe", b"\xff", "t", 0, 2, None, 0, None),
             (None, None, "t", 0, 3, None, 0, None)]

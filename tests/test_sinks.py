@@ -73,6 +73,7 @@ def test_publish_in_batches_with_stable_ids(spark, data_dir, scratch):
 
 
 def test_bridge_attributes(spark):
+    # Made-up broker records for the test.
     rows = [(b"k", b"v", "t", 0, 5, None, 0, [("h", b"1"), ("h", b"2"), ("message_key", b"x")]),
             (None, None, "t", 0, 6, None, 0, None),
             (None, b"w", "t", 1, 6, None, 0, None)]

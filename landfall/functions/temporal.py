@@ -24,6 +24,15 @@ SENT_AT_PATTERN = (
 )
 
 
+# A ``dt=yyyy-MM-dd`` segment of a landing path.
+PATH_DATE = r"(?:^|/)dt=(\d{4}-\d{2}-\d{2})(?:/|$)"
+
+
+def path_date(path: Column) -> Column:
+    """The date named in a ``dt=yyyy-MM-dd`` segment of a path; NULL when there is none."""
+    return F.try_to_date(F.nullif(F.regexp_extract(path, PATH_DATE, 1), F.lit("")), "yyyy-MM-dd")
+
+
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of an instant."""
     micros = F.unix_micros(ts)

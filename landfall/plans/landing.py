@@ -6,19 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.payloads import pack_gzip
-from landfall.functions.temporal import utc_midnight_after
+from landfall.functions.temporal import path_date, utc_midnight_after
 from landfall.plans.ingest import decoded_landing_lines
 from landfall.sources.tables import read_table
 
-PATH_DATE = r"(?:^|/)dt=(\d{4}-\d{2}-\d{2})(?:/|$)"
-
-
 def late_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files modified at or after midnight UTC ending the date in their ``dt=`` path segment."""
     lines = read_table(spark, tables_dir, "landing_lines")
     files = lines.groupBy("source_file").agg(F.max("file_modified").alias("file_modified"))
-    dated = files.withColumn("path_date", F.try_to_date(
-        F.nullif(F.regexp_extract("source_file", PATH_DATE, 1), F.lit("")), "yyyy-MM-dd"))
+    dated = files.withColumn("path_date", path_date(F.col("source_file")))
     end = utc_midnight_after(F.col("path_date"))
     return dated.where(F.col("path_date").isNotNull() & (F.col("file_modified") >= end)).select(
         "source_file", "path_date", "file_modified",

@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.operators.mutations import LEDGER, TRANSACTIONS, RejectedChangesError, apply_changes, daily_snapshots
+from landfall.operators.mutations import LEDGER, TRANSACTIONS, RejectedChangesError, apply_changes
 from landfall.plans import ledger as plans
 from landfall.schemas import LEDGER as LEDGER_SCHEMA
 from landfall.schemas import MUTATION

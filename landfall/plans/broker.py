@@ -19,6 +19,7 @@ from landfall.operators.sequence import DEFAULT_CHUNK, running_max
 from landfall.operators.rows import process_rows as run_rows
 from landfall.operators.tagged import tag_rows
 from landfall.schemas import RAW_COLUMNS
+from landfall.sinks.versions import write_next_version
 from landfall.sources.broker import (
     STATUS_BAD_MESSAGE,
     STATUS_BAD_PAYLOAD,
@@ -259,6 +260,13 @@ def upsert_messages_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def store_upserted(spark: SparkSession, tables_dir: str, out_root: str) -> int:
+    """Store the latest version of every message as the next table version under
+    ``out_root``. The winner per id depends only on the input, so a rerun on
+    the same input stores the same table."""
+    return write_next_version(upsert_messages_by_id(spark, tables_dir), out_root)
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what the
 # jobs above return, where no message decoding is involved.
 TOPIC_SCAN_SQL = """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from landfall.operators.mutations import (
     table_changes,
 )
 from landfall.operators.sequence import DEFAULT_CHUNK
+from landfall.sinks.versions import write_next_version, write_version
 from landfall.sources.tables import read_table
 
 # Where each keyed table is stored.
@@ -112,3 +114,23 @@ FROM ledger GROUP BY ALL
 ISO_DATES_SQL = """
 SELECT id, strftime(CAST(timezone('UTC', effective_timestamp) AS DATE), '%Y-%m-%d') AS effective_date FROM ledger
 """
+
+
+def store_applied_changes(spark: SparkSession, tables_dir: str, name: str, out_root: str,
+                          on_error: str = "route", chunk: int = DEFAULT_CHUNK) -> int:
+    """Apply the change log to keyed table ``name`` and store the result as its next version.
+
+    The rejected changes go to ``{out_root}/rejected/v=N`` beside
+    ``{out_root}/table/v=N``. With ``on_error="fail"`` a rejected change raises
+    before anything is written, so the stored table stays as it was.
+    """
+    spec = KEYED_TABLES[name]
+    res = apply_changes(_base(spark, tables_dir, name), _mutations(spark, tables_dir), spec,
+                        on_error=on_error, chunk=chunk)
+    res.events.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        version = write_next_version(res.table, f"{out_root.rstrip('/')}/table")
+        write_version(res.rejected, f"{out_root.rstrip('/')}/rejected", version)
+    finally:
+        res.events.unpersist()
+    return version

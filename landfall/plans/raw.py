@@ -9,6 +9,7 @@ from landfall.functions.temporal import week_start
 from landfall.operators.conform import conform
 from landfall.operators.rows import when_not_null, when_null
 from landfall.schemas import RAW_COLUMNS
+from landfall.sinks.versions import write_next_version
 from landfall.sources.tables import read_table
 
 
@@ -53,6 +54,12 @@ def dedupe_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_per_id(raw_table(spark, tables_dir))
 
 
+def store_deduped(spark: SparkSession, tables_dir: str, out_root: str) -> int:
+    """Store the latest row per message id as the next version under ``out_root``;
+    the raw table itself is left unchanged."""
+    return write_next_version(dedupe_raw_messages(spark, tables_dir), out_root)
+
+
 def run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per load run: rows, distinct and NULL ids, NULL locations, first and last insert."""
     raw = raw_table(spark, tables_dir)

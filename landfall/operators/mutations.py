@@ -238,7 +238,7 @@ def daily_snapshots(base: DataFrame, mutations: DataFrame, spec: KeyedTable,
     k = spec.key
     changes = table_changes(mutations, spec).withColumn("_day", utc_date(F.col("emitted_at")))
     day_index = F.unix_date(F.col("_day")).cast("long") + F.lit(1 << 32)
-    events, _ = _fold(base.select(*spec.columns), changes, spec, day_index, chunk)
+    events, untouched = _fold(base.select(*spec.columns), changes, spec, day_index, chunk)
     events = events.withColumn(
         "_day", F.when(F.col("_op") == "base", F.lit(None).cast("date"))
         .otherwise(F.date_from_unix_date((F.col("_phase") - F.lit(1 << 32)).cast("int")))
@@ -260,16 +260,13 @@ def daily_snapshots(base: DataFrame, mutations: DataFrame, spec: KeyedTable,
     contrib_amount = F.when(F.coalesce(F.col("_state.exists"), F.lit(False)),
                             F.coalesce(F.col("_w_amount.v"), F.lit(0))).otherwise(F.lit(0))
     per_day = per_day.select(k, "_day", contrib_rows.cast("long").alias("_r"), contrib_amount.cast("long").alias("_a"))
-    prev = Window.partitionBy(k).orderBy(F.col("_day").asc_nulls_first())
     deltas = per_day.select(
         "_day",
-        (F.col("_r") - F.coalesce(F.lag("_r").over(prev), F.lit(0))).alias("_dr"),
-        (F.col("_a") - F.coalesce(F.lag("_a").over(prev), F.lit(0))).alias("_da"),
+        (F.col("_r") - F.coalesce(F.lag("_r").over(w), F.lit(0))).alias("_dr"),
+        (F.col("_a") - F.coalesce(F.lag("_a").over(w), F.lit(0))).alias("_da"),
     )
     # The base row of a touched key is its own NULL-day row; untouched keys
     # appear only in the base totals.
-    touched_ids = changes.where(F.col("_static_reason").isNull()).select(k).distinct()
-    untouched = base.join(touched_ids, k, "left_anti")
     base_totals = untouched.agg(
         F.count(F.lit(1)).alias("_r"), F.coalesce(F.sum(amount), F.lit(0)).alias("_a"))
 

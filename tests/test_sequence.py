@@ -19,3 +19,18 @@ def test_running_max_equals_brute_force(spark, chunk, inclusive):
     for k, o, _ in rows:
         prior = [v for k2, o2, v in rows if k2 == k and (o2 < o or (inclusive and o2 == o)) and v is not None]
         assert got[(k, o)] == (max(prior) if prior else None)
+
+
+def test_hot_key_is_spread_over_tasks(spark):
+    # One key holds half of the rows; with small chunks its windows run in many tasks.
+    rows = [("hot" if i % 2 == 0 else f"k{i % 50}", i, i) for i in range(4000)]
+    df = spark.createDataFrame(rows, "k string, o long, v long")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = running_max(df, ["k"], ["o"], F.col("v"), "m", [F.floor(F.col("o") / 100)])
+        parts = out.where(F.col("k") == "hot").select(F.spark_partition_id().alias("p")).distinct().count()
+        assert parts > 4
+        check = {r.o: r.m for r in out.where(F.col("k") == "hot").collect()}
+        assert all(check[o] == (o - 2 if o >= 2 else None) for o in check)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

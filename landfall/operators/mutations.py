@@ -281,11 +281,13 @@ def daily_snapshots(base: DataFrame, mutations: DataFrame, spec: KeyedTable,
     span = changes.agg(F.min("_day").alias("lo"), F.max("_day").alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("snapshot_date"))
 
-    # Totals before the first day: untouched keys plus the base rows of touched ones.
-    start_rows = base_totals.select(F.col("_r")).scalar() + F.coalesce(
-        day_deltas.where(F.col("_day").isNull()).select(F.sum("_dr")).scalar(), F.lit(0))
-    start_amount = base_totals.select(F.col("_a")).scalar() + F.coalesce(
-        day_deltas.where(F.col("_day").isNull()).select(F.sum("_da")).scalar(), F.lit(0))
+    # Totals before the first day: untouched keys plus the base rows of touched
+    # ones, as one scalar subquery.
+    start = base_totals.unionByName(
+        day_deltas.where(F.col("_day").isNull()).select(F.col("_dr").alias("_r"), F.col("_da").alias("_a"))
+    ).agg(F.struct(F.coalesce(F.sum("_r"), F.lit(0)).alias("_r"),
+                   F.coalesce(F.sum("_a"), F.lit(0)).alias("_a")).alias("s")).scalar()
+    start_rows, start_amount = start["_r"], start["_a"]
 
     table = (
         days.join(day_deltas, days["snapshot_date"] == day_deltas["_day"], "left")

@@ -59,17 +59,26 @@ def publish(messages: DataFrame, topic: str, client_factory: Callable[[], TopicC
         raise ValueError("max_batch must be at least 1")
 
     def send_partition(rows):
-        client = client_factory()
-        batch = []
-        for r in rows:
-            batch.append((bytes(r["payload"]), dict(r["attributes"] or {})))
-            if len(batch) == max_batch:
-                client.publish(topic, batch)
-                batch = []
-        if batch:
-            client.publish(topic, batch)
-        close = getattr(client, "close", None)
-        if close:
-            close()
+        send_rows(rows, topic, client_factory, max_batch)
 
     messages.select("payload", "attributes").foreachPartition(send_partition)
+
+
+def send_rows(rows, topic: str, client_factory: Callable[[], TopicClient], max_batch: int = MAX_BATCH) -> int:
+    """Hand the (``payload``, ``attributes``) rows of one task to a new client, at most
+    ``max_batch`` per call; return the number of messages sent."""
+    client = client_factory()
+    batch, sent = [], 0
+    for r in rows:
+        batch.append((bytes(r["payload"]), dict(r["attributes"] or {})))
+        if len(batch) == max_batch:
+            client.publish(topic, batch)
+            sent += len(batch)
+            batch = []
+    if batch:
+        client.publish(topic, batch)
+        sent += len(batch)
+    close = getattr(client, "close", None)
+    if close:
+        close()
+    return sent

@@ -117,3 +117,27 @@ def test_write_by_week(spark, data_dir, scratch):
         sub = back.where(F.col("week_start") == one)
         assert sub.inputFiles() and all(f"week_start={one}/" in f for f in sub.inputFiles())
         assert sub.where(F.dayofweek("week_start") != 2).count() == 0
+
+
+def test_topic_data_source_batch_and_stream(spark, data_dir, scratch):
+    from landfall.sinks.topic_source import FORMAT, encode_client_factory, register_topic_sink
+    from landfall.schemas import BROKER_RECORD
+
+    register_topic_sink(spark)
+    folder = os.path.join(data_dir, "odd")
+    raw = raw_table(spark, folder)
+    out = f"{scratch}/ds"
+    (rows_as_messages(raw).write.format(FORMAT).option("topic", "t")
+        .option("client", encode_client_factory(lambda: FolderClient(out))).mode("append").save())
+    batches = _batches(out)
+    assert sum(len(b) for b in batches) == raw.count() and all(len(b) <= 10 for b in batches)
+
+    src, out2 = f"{scratch}/src", f"{scratch}/ds2"
+    spark.read.parquet(f"{folder}/broker_records.parquet").write.parquet(src)
+    stream = spark.readStream.schema(BROKER_RECORD).parquet(src)
+    q = (records_as_messages(stream).writeStream.format(FORMAT).option("topic", "t")
+         .option("client", encode_client_factory(lambda: FolderClient(out2)))
+         .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    sent = [m for b in _batches(out2) for m in b]
+    assert len(sent) == spark.read.parquet(src).where("value is not null").count()

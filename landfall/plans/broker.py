@@ -48,19 +48,24 @@ def broker_topic_scan(spark: SparkSession, tables_dir: str,
     return select_topics(broker_log(spark, tables_dir), topics)
 
 
-def decoded_messages(records: DataFrame) -> DataFrame:
-    """Decoded records flattened: position, key text, status and message fields."""
-    return decode_records(records).select(
+def decoded_messages(records: DataFrame, with_sent_at: bool = False) -> DataFrame:
+    """Decoded records flattened: position, key text, status, message fields and time.
+
+    ``with_sent_at`` also reads the producer's ``sent_at`` text; it is left out
+    otherwise, so jobs that do not need it do not parse it.
+    """
+    extra = ("sent_at",) if with_sent_at else ()
+    return decode_records(records, extra).select(
         *POSITION, "key_text", "status",
         F.col("msg.id").alias("id"), F.col("msg.name").alias("name"),
-        F.col("msg.location").alias("location"), F.col("msg.sent_at").alias("sent_at"),
+        F.col("msg.location").alias("location"), *[F.col(f"msg.{f}").alias(f) for f in extra],
         "timestamp",
     )
 
 
 def decode_broker_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record with its key as text, a decode status and the message fields when ok."""
-    return decoded_messages(broker_log(spark, tables_dir)).drop("timestamp")
+    return decoded_messages(broker_log(spark, tables_dir), with_sent_at=True).drop("timestamp")
 
 
 def split_record_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,7 +91,7 @@ def with_sent_at(decoded: DataFrame) -> DataFrame:
 
 def parse_sent_at(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The producer's ``sent_at`` text of each valid message as a UTC instant and a region."""
-    d = decoded_messages(broker_log(spark, tables_dir))
+    d = decoded_messages(broker_log(spark, tables_dir), with_sent_at=True)
     d = d.where((F.col("status") == STATUS_OK) & F.col("sent_at").isNotNull())
     return with_sent_at(d).select(*POSITION, "sent_at", "zone", "sent_at_utc")
 
@@ -159,7 +164,8 @@ def lags(records: DataFrame) -> DataFrame:
     Callers aggregate with functions that skip NULL rather than filtering on
     ``lag_s``, which would make Spark evaluate the parse twice.
     """
-    d = decoded_messages(records).where((F.col("status") == STATUS_OK) & F.col("sent_at").isNotNull())
+    d = decoded_messages(records, with_sent_at=True).where(
+        (F.col("status") == STATUS_OK) & F.col("sent_at").isNotNull())
     d = distinct_positions(d.select(*POSITION, "timestamp", "status", "sent_at"))
     d = with_sent_at(d)
     lag = (F.unix_micros("timestamp") - F.unix_micros("sent_at_utc")) / F.lit(1_000_000.0)

@@ -14,7 +14,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that cut lineage or keep streaming progress write below it. It must
     be set by the deployment; the library never falls back to a local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:  # a remote session has no local context to ask
+            root = None
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")

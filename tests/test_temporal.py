@@ -73,3 +73,14 @@ def test_parse_sent_at(spark, zone):
                 assert r.us == int(w.timestamp()) * 1_000_000 + w.microsecond, text
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_json_output_is_utc_in_any_session(spark):
+    from landfall.functions.json_out import row_json
+
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([(_instant("2024-03-10T02:30:00.123456Z"), None)], "ts timestamp, n string")
+        assert df.select(row_json(["ts", "n"]).alias("j")).first().j == '{"ts":"2024-03-10T02:30:00.123Z"}'
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

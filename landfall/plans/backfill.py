@@ -44,17 +44,22 @@ def records_in_range(log: DataFrame, start, end) -> DataFrame:
     return joined.where(inside).drop("first_offset", "end_offset")
 
 
-def read_broker_range(spark: SparkSession, bootstrap_servers: str, topics: Sequence[str],
-                      start: datetime, end: datetime) -> DataFrame:
-    """The same range read from the broker itself, offsets looked up by time."""
+def broker_range_options(bootstrap_servers: str, topics: Sequence[str], start: datetime,
+                         end: datetime) -> dict[str, str]:
+    """Connector options reading the offsets chosen by time in every partition of ``topics``."""
     def by_time(t: datetime) -> str:
         millis = int(t.timestamp() * 1000)
         return json.dumps({tp: {"-1": millis} for tp in topics})
 
-    opts = kafka_options(bootstrap_servers, topics,
+    return kafka_options(bootstrap_servers, topics,
                          startingOffsetsByTimestamp=by_time(start), endingOffsetsByTimestamp=by_time(end),
                          startingOffsetsByTimestampStrategy="latest")
-    return spark.read.format("kafka").options(**opts).load()
+
+
+def read_broker_range(spark: SparkSession, bootstrap_servers: str, topics: Sequence[str],
+                      start: datetime, end: datetime) -> DataFrame:
+    """The same range read from the broker itself, offsets looked up by time."""
+    return spark.read.format("kafka").options(**broker_range_options(bootstrap_servers, topics, start, end)).load()
 
 
 def backfill_range(log: DataFrame, target_table: str, start, end, *, topics: Sequence[str] = ALL_TOPICS,

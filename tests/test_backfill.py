@@ -27,3 +27,19 @@ def test_range_is_chosen_by_offsets_of_record_time(spark, data_dir):
     log = spark.read.parquet(f"{folder}/broker_records.parquet")
     got = records_in_range(log, start, end).select("topic", "partition", "offset").collect()
     assert len(got) == len(want) and set(map(tuple, got)) == want
+
+
+def test_connector_options():
+    import json
+
+    from landfall.plans.backfill import broker_range_options
+    from landfall.sources.broker import kafka_options
+
+    opts = kafka_options("b:9092", ["a", "b"])
+    assert opts == {"kafka.bootstrap.servers": "b:9092", "subscribe": "a,b",
+                    "kafka.isolation.level": "read_committed", "includeHeaders": "true"}
+    start = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
+    rng = broker_range_options("b:9092", ["a"], start, start + dt.timedelta(days=1))
+    assert json.loads(rng["startingOffsetsByTimestamp"]) == {"a": {"-1": 1706745600000}}
+    assert json.loads(rng["endingOffsetsByTimestamp"]) == {"a": {"-1": 1706832000000}}
+    assert rng["kafka.isolation.level"] == "read_committed"

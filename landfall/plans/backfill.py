@@ -9,7 +9,6 @@ so late records inside the range are kept and none outside are.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -46,14 +45,13 @@ def records_in_range(log: DataFrame, start, end) -> DataFrame:
 
 def broker_range_options(bootstrap_servers: str, topics: Sequence[str], start: datetime,
                          end: datetime) -> dict[str, str]:
-    """Connector options reading the offsets chosen by time in every partition of ``topics``."""
-    def by_time(t: datetime) -> str:
-        millis = int(t.timestamp() * 1000)
-        return json.dumps({tp: {"-1": millis} for tp in topics})
-
-    return kafka_options(bootstrap_servers, topics,
-                         startingOffsetsByTimestamp=by_time(start), endingOffsetsByTimestamp=by_time(end),
-                         startingOffsetsByTimestampStrategy="latest")
+    """Connector options reading, in every partition of ``topics``, from the first offset
+    at or after ``start`` to the first at or after ``end`` (the latest offset when none is)."""
+    def millis(t: datetime) -> str:
+        return str(int(t.timestamp() * 1000))
+
+    return kafka_options(bootstrap_servers, topics, startingTimestamp=millis(start),
+                         endingTimestamp=millis(end), startingOffsetsByTimestampStrategy="latest")
 
 
 def read_broker_range(spark: SparkSession, bootstrap_servers: str, topics: Sequence[str],

@@ -30,8 +30,6 @@ def test_range_is_chosen_by_offsets_of_record_time(spark, data_dir):
 
 
 def test_connector_options():
-    import json
-
     from landfall.plans.backfill import broker_range_options
     from landfall.sources.broker import kafka_options
 
@@ -40,6 +38,6 @@ def test_connector_options():
                     "kafka.isolation.level": "read_committed", "includeHeaders": "true"}
     start = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
     rng = broker_range_options("b:9092", ["a"], start, start + dt.timedelta(days=1))
-    assert json.loads(rng["startingOffsetsByTimestamp"]) == {"a": {"-1": 1706745600000}}
-    assert json.loads(rng["endingOffsetsByTimestamp"]) == {"a": {"-1": 1706832000000}}
+    assert (rng["startingTimestamp"], rng["endingTimestamp"]) == ("1706745600000", "1706832000000")
+    assert rng["startingOffsetsByTimestampStrategy"] == "latest"
     assert rng["kafka.isolation.level"] == "read_committed"

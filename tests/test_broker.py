@@ -119,3 +119,36 @@ def test_status_counts_add_up(spark, data_dir):
     counts = broker.broker_status_counts(spark, folder).groupBy("topic").agg(F.sum("records").alias("n"))
     want = broker.broker_log(spark, folder).groupBy("topic").count()
     assert {r.topic: r.n for r in counts.collect()} == {r.topic: r["count"] for r in want.collect()}
+
+
+def _parse_sent_at(text):
+    import datetime as dt
+    import re
+
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:[0-5]\d)?"
+                     r"(?:\[([^\[\]]+)\])?", text)
+    if not m:
+        return None, None
+    y, mo, d, h, mi, s, frac, off, zone = m.groups()
+    try:
+        wall = dt.datetime(int(y), int(mo), int(d), int(h), int(mi), int(s), int((frac or "").ljust(6, "0")[:6]),
+                           tzinfo=dt.timezone.utc)
+    except ValueError:
+        return zone, None
+    if off and off != "Z":
+        sign = -1 if off[0] == "-" else 1
+        wall -= sign * dt.timedelta(hours=int(off[1:3]), minutes=int(off[4:6]))
+    return zone, wall
+
+
+def test_parse_sent_at_matches_brute_force(spark, data_dir):
+    import datetime as dt
+
+    folder = os.path.join(data_dir, "sf0.01")
+    got = broker.parse_sent_at(spark, folder).select(
+        "sent_at", "zone", F.unix_micros("sent_at_utc").alias("us")).collect()
+    assert got
+    for r in got:
+        zone, instant = _parse_sent_at(r.sent_at)
+        want_us = None if instant is None else (instant - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+        assert (r.us, r.zone) == (want_us, zone), r.sent_at

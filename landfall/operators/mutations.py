@@ -39,7 +39,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.temporal import utc_date
-from landfall.operators.sequence import DEFAULT_CHUNK, running_max
+from landfall.operators.sequence import DEFAULT_CHUNK, running_max, running_maxes
 
 OPERATIONS = ("insert", "update", "insert_or_update", "replace", "delete")
 SETTERS = ("insert", "insert_or_update", "replace", "delete")
@@ -304,3 +304,34 @@ def daily_snapshots(base: DataFrame, mutations: DataFrame, spec: KeyedTable,
         F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
     )
     return table
+
+
+def change_history(base: DataFrame, mutations: DataFrame, spec: KeyedTable, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Every change of ``spec``'s table with the row as it stood right after it.
+
+    One row per distinct change: ``_seq``, ``_op``, the key, ``applied``
+    (false for a rejected change), ``reason``, ``exists_after`` and the value
+    of every column after the change (NULL when the row does not exist). The
+    state after a change is, per column, the last write up to and including
+    it, so the whole history comes from one chunked running maximum.
+    """
+    changes = table_changes(mutations, spec)
+    events, _ = _fold(base.select(*spec.columns), changes, spec, F.lit(1), chunk)
+    op = F.col("_op")
+    setter = op.isin("base", *SETTERS)
+    values = {"_state": F.when(setter, F.struct("_phase", "_seq", (op != "delete").alias("exists")))}
+    values.update({f"_w_{c}": _writes(spec, c) for c in spec.writable})
+    after = running_maxes(events, [spec.key], ["_phase", "_seq"], values,
+                          [F.col("_phase"), F.floor(F.col("_seq") / chunk)], inclusive=True)
+    exists = F.coalesce(F.col("_state.exists"), F.lit(False))
+    history = after.where(op != "base").select(
+        "_seq", "_op", spec.key, F.col("_reason").isNull().alias("applied"), F.col("_reason").alias("reason"),
+        exists.alias("exists_after"),
+        *[F.when(exists, F.col(f"_w_{c}.v")).alias(c) for c in spec.writable],
+    )
+    static = changes.where(F.col("_static_reason").isNotNull()).select(
+        "_seq", "_op", spec.key, F.lit(False).alias("applied"), F.col("_static_reason").alias("reason"),
+        F.lit(None).cast("boolean").alias("exists_after"),
+        *[F.lit(None).cast(base.schema[c].dataType).alias(c) for c in spec.writable],
+    )
+    return history.unionByName(static)

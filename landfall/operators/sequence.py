@@ -46,17 +46,31 @@ def running_max(
     as ``order`` increases within a key. NULL values are ignored; a row with
     no earlier value gets NULL.
     """
+    return running_maxes(df, by, order, {out: value}, chunk, inclusive)
+
+
+def running_maxes(
+    df: DataFrame,
+    by: list[str],
+    order: list[str],
+    values: dict[str, Column],
+    chunk: list[Column],
+    inclusive: bool = False,
+) -> DataFrame:
+    """:func:`running_max` for several values at once, sharing one window, one
+    chunk summary and one join."""
     chunk_cols = [f"__chunk{i}" for i in range(len(chunk))]
-    d = df.withColumn("__value", value).withColumns(dict(zip(chunk_cols, chunk)))
+    tmp = {name: f"__value_{i}" for i, name in enumerate(values)}
+    d = df.withColumns({tmp[n]: v for n, v in values.items()}).withColumns(dict(zip(chunk_cols, chunk)))
     end = Window.currentRow if inclusive else -1
     local_w = Window.partitionBy(*by, *chunk_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    d = d.withColumn("__local", F.max("__value").over(local_w))
+    d = d.withColumns({f"{t}_local": F.max(t).over(local_w) for t in tmp.values()})
 
-    summary = d.groupBy(*by, *chunk_cols).agg(F.max("__value").alias("__chunk_max"))
+    summary = d.groupBy(*by, *chunk_cols).agg(*[F.max(t).alias(f"{t}_chunk") for t in tmp.values()])
     carry_w = Window.partitionBy(*by).orderBy(*chunk_cols).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*by, *chunk_cols, F.max("__chunk_max").over(carry_w).alias("__carry"))
+    carry = summary.select(*by, *chunk_cols, *[F.max(f"{t}_chunk").over(carry_w).alias(f"{t}_carry")
+                                              for t in tmp.values()])
 
     joined = _null_safe_join(d, carry, by + chunk_cols)
-    return joined.withColumn(out, F.greatest("__local", "__carry")).drop(
-        "__value", "__local", "__carry", *chunk_cols
-    )
+    out = joined.withColumns({n: F.greatest(f"{t}_local", f"{t}_carry") for n, t in tmp.items()})
+    return out.drop(*chunk_cols, *[c for t in tmp.values() for c in (t, f"{t}_local", f"{t}_carry")])

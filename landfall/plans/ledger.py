@@ -15,6 +15,7 @@ from landfall.operators.mutations import (
     REASON_UNKNOWN_TABLE,
     TRANSACTIONS,
     apply_changes,
+    change_history,
     daily_snapshots,
     table_changes,
 )
@@ -73,6 +74,11 @@ def ledger_as_of(spark: SparkSession, tables_dir: str, cutoff: datetime = DEFAUL
     return apply_changes(_base(spark, tables_dir, "ledger"), muts, LEDGER, chunk=chunk).table
 
 
+def ledger_change_history(spark: SparkSession, tables_dir: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Every ledger change of the log with whether it applied and the row right after it."""
+    return change_history(_base(spark, tables_dir, "ledger"), _mutations(spark, tables_dir), LEDGER, chunk=chunk)
+
+
 def daily_ledger_snapshots(spark: SparkSession, tables_dir: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Per UTC day of emission: the ledger's size and total after that day, and the day's applied and rejected changes."""
     return daily_snapshots(_base(spark, tables_dir, "ledger"), _mutations(spark, tables_dir), LEDGER, chunk=chunk)

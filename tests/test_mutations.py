@@ -132,3 +132,27 @@ def test_rejected_mutations_cover_every_cause(spark, data_dir):
                and static_reason(m, LEDGER.writable, LEDGER.limits)}
     got = {r._seq for r in rej.collect()}
     assert unknown <= got and statics <= got
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_change_history_matches_model(spark, data_dir, sf):
+    folder = os.path.join(data_dir, sf)
+    cols = list(LEDGER.columns)
+    base = _rows(folder, f"SELECT {','.join(cols)} FROM '{{path}}/ledger.parquet'")
+    changes = _rows(folder, "SELECT DISTINCT ON (_seq) * FROM '{path}/ledger_mutations.parquet' "
+                            "WHERE _table = 'ledger' ORDER BY _seq")
+    state = {r["id"]: dict(r) for r in base if r["id"] is not None}
+    want = {}
+    for ch in changes:
+        new_rows, rejected = apply_sequential(list(state.values()), [ch], cols, LEDGER.limits)
+        state = {r["id"]: r for r in new_rows if r["id"] is not None}
+        applied = not rejected
+        exists = None if static_reason(ch, LEDGER.writable, LEDGER.limits) else ch["id"] in state
+        row = state.get(ch["id"]) if exists else None
+        vals = tuple(str(_naive(row)[c]) if row else "None" for c in LEDGER.writable)
+        want[ch["_seq"]] = (applied, exists, vals)
+    got = {}
+    for r in plans.ledger_change_history(spark, folder, chunk=5).collect():
+        vals = tuple(str(_naive(r.asDict())[c]) if r.exists_after else "None" for c in LEDGER.writable)
+        got[r._seq] = (r.applied, r.exists_after, vals)
+    assert got == want

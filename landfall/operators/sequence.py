@@ -21,6 +21,16 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK = 1 << 20
 
 
+def chunk_of(order_col: str, size: int) -> Column:
+    """The chunk of an integer order column: floor(order / size), exact for any long.
+
+    ``order - pmod(order, size)`` is a multiple of ``size``, so integer
+    division of it is exact, negative values included.
+    """
+    size = int(size)
+    return F.expr(f"(`{order_col}` - pmod(`{order_col}`, {size})) div {size}")
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
     cond = None
     for c in cols:

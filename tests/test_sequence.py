@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.operators.sequence import running_max
+from landfall.operators.sequence import chunk_of, running_max
 
 
 @pytest.mark.parametrize("chunk", [1, 3, 50, 1000])
@@ -15,7 +15,7 @@ def test_running_max_equals_brute_force(spark, chunk, inclusive):
         rows.append((key, len(rows) * 3 + rnd.randint(0, 2), rnd.choice([None, rnd.randint(-50, 50)])))
     df = spark.createDataFrame(rows, "k string, o long, v long")
     got = {(r.k, r.o): r.m for r in running_max(df, ["k"], ["o"], F.col("v"), "m",
-                                                 [F.floor(F.col("o") / chunk)], inclusive).collect()}
+                                                 [chunk_of("o", chunk)], inclusive).collect()}
     for k, o, _ in rows:
         prior = [v for k2, o2, v in rows if k2 == k and (o2 < o or (inclusive and o2 == o)) and v is not None]
         assert got[(k, o)] == (max(prior) if prior else None)
@@ -27,10 +27,17 @@ def test_hot_key_is_spread_over_tasks(spark):
     df = spark.createDataFrame(rows, "k string, o long, v long")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        out = running_max(df, ["k"], ["o"], F.col("v"), "m", [F.floor(F.col("o") / 100)])
+        out = running_max(df, ["k"], ["o"], F.col("v"), "m", [chunk_of("o", 100)])
         parts = out.where(F.col("k") == "hot").select(F.spark_partition_id().alias("p")).distinct().count()
         assert parts > 4
         check = {r.o: r.m for r in out.where(F.col("k") == "hot").collect()}
         assert all(check[o] == (o - 2 if o >= 2 else None) for o in check)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_chunk_of_is_exact(spark):
+    values = [-7, -6, -1, 0, 5, 6, (1 << 62) + 3, -(1 << 62) - 3]
+    got = [r.c for r in spark.createDataFrame([(v,) for v in values], "o long").select(
+        chunk_of("o", 6).alias("c")).collect()]
+    assert got == [v // 6 for v in values]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 from typing import Protocol
 
@@ -55,9 +54,3 @@ def send_changes(changes: DataFrame, client_factory: Callable[[], KeyedStoreClie
 
     encoded_changes(changes, key, order).select("change").foreachPartition(send_partition)
 
-
-def change_summary(batch: list[bytes]) -> dict:
-    """Size, count and first and last sequence number of a batch, for delivery logs."""
-    seqs = [json.loads(b).get("_seq") for b in batch]
-    return {"changes": len(batch), "bytes": sum(len(b) for b in batch),
-            "first_seq": seqs[0], "last_seq": seqs[-1]}

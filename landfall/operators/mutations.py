@@ -137,7 +137,7 @@ def _fold(base: DataFrame, changes: DataFrame, spec: KeyedTable, phase: Column,
     setter_state = F.when(setter, F.struct("_phase", "_seq", (op != "delete").alias("exists")))
     events = running_max(
         events, [k], ["_phase", "_seq"], setter_state, "_prior_setter",
-        [F.col("_phase"), chunk_of("_seq", chunk)],
+        [F.col("_phase"), chunk_of("_seq", chunk)], keys_not_null=True,
     )
     exists_before = F.coalesce(F.col("_prior_setter.exists"), F.lit(False))
     reason = (
@@ -322,7 +322,7 @@ def change_history(base: DataFrame, mutations: DataFrame, spec: KeyedTable, chun
     values = {"_state": F.when(setter, F.struct("_phase", "_seq", (op != "delete").alias("exists")))}
     values.update({f"_w_{c}": _writes(spec, c) for c in spec.writable})
     after = running_maxes(events, [spec.key], ["_phase", "_seq"], values,
-                          [F.col("_phase"), chunk_of("_seq", chunk)], inclusive=True)
+                          [F.col("_phase"), chunk_of("_seq", chunk)], inclusive=True, keys_not_null=True)
     exists = F.coalesce(F.col("_state.exists"), F.lit(False))
     history = after.where(op != "base").select(
         "_seq", "_op", spec.key, F.col("_reason").isNull().alias("applied"), F.col("_reason").alias("reason"),

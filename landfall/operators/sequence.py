@@ -48,15 +48,18 @@ def running_max(
     out: str,
     chunk: list[Column],
     inclusive: bool = False,
+    keys_not_null: bool = False,
 ) -> DataFrame:
     """Add ``out``: the greatest ``value`` among rows of the same ``by`` key that
     come before this row in ``order`` (and the row itself when ``inclusive``).
 
     ``order`` must be unique within a key, and ``chunk`` must never decrease
     as ``order`` increases within a key. NULL values are ignored; a row with
-    no earlier value gets NULL.
+    no earlier value gets NULL. Callers whose ``by`` columns are never NULL
+    pass ``keys_not_null``: the carry then joins on the plain columns, which
+    keeps the window's partitioning and saves a second shuffle of the rows.
     """
-    return running_maxes(df, by, order, {out: value}, chunk, inclusive)
+    return running_maxes(df, by, order, {out: value}, chunk, inclusive, keys_not_null)
 
 
 def running_maxes(
@@ -66,6 +69,7 @@ def running_maxes(
     values: dict[str, Column],
     chunk: list[Column],
     inclusive: bool = False,
+    keys_not_null: bool = False,
 ) -> DataFrame:
     """:func:`running_max` for several values at once, sharing one window, one
     chunk summary and one join."""
@@ -81,6 +85,9 @@ def running_maxes(
     carry = summary.select(*by, *chunk_cols, *[F.max(f"{t}_chunk").over(carry_w).alias(f"{t}_carry")
                                               for t in tmp.values()])
 
-    joined = _null_safe_join(d, carry, by + chunk_cols)
+    if keys_not_null:
+        joined = d.join(carry, by + chunk_cols, "left")
+    else:
+        joined = _null_safe_join(d, carry, by + chunk_cols)
     out = joined.withColumns({n: F.greatest(f"{t}_local", f"{t}_carry") for n, t in tmp.items()})
     return out.drop(*chunk_cols, *[c for t in tmp.values() for c in (t, f"{t}_local", f"{t}_carry")])

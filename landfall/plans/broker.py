@@ -135,7 +135,7 @@ def offset_gaps(spark: SparkSession, tables_dir: str, chunk: int = DEFAULT_CHUNK
     """Holes between consecutive present offsets of each topic partition."""
     offs = broker_log(spark, tables_dir).select(*POSITION).distinct()
     prev = running_max(offs, ["topic", "partition"], ["offset"], F.col("offset"), "after_offset",
-                       [chunk_of("offset", chunk)])
+                       [chunk_of("offset", chunk)], keys_not_null=True)
     return prev.where(F.col("offset") - F.col("after_offset") > 1).select(
         "topic", "partition", "after_offset", F.col("offset").alias("before_offset"),
         (F.col("offset") - F.col("after_offset") - 1).alias("missing"),
@@ -148,7 +148,7 @@ def late_records(spark: SparkSession, tables_dir: str, threshold_us: int = 10 *
     time of an earlier offset in their partition."""
     recs = distinct_positions(broker_log(spark, tables_dir).select(*POSITION, "timestamp"))
     withmax = running_max(recs, ["topic", "partition"], ["offset"], F.col("timestamp"), "max_before",
-                          [chunk_of("offset", chunk)])
+                          [chunk_of("offset", chunk)], keys_not_null=True)
     lateness = F.unix_micros("max_before") - F.unix_micros("timestamp")
     return withmax.where(lateness > threshold_us).select(
         *POSITION, "timestamp", "max_before", lateness.alias("lateness_us")

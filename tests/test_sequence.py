@@ -41,3 +41,11 @@ def test_chunk_of_is_exact(spark):
     got = [r.c for r in spark.createDataFrame([(v,) for v in values], "o long").select(
         chunk_of("o", 6).alias("c")).collect()]
     assert got == [v // 6 for v in values]
+
+
+def test_plain_join_for_non_null_keys_gives_the_same_result(spark):
+    rows = [(f"k{i % 7}", i, (i * 37) % 101) for i in range(500)]
+    df = spark.createDataFrame(rows, "k string, o long, v long")
+    a = running_max(df, ["k"], ["o"], F.col("v"), "m", [chunk_of("o", 9)]).collect()
+    b = running_max(df, ["k"], ["o"], F.col("v"), "m", [chunk_of("o", 9)], keys_not_null=True).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))

@@ -84,3 +84,22 @@ def test_json_output_is_utc_in_any_session(spark):
         assert df.select(row_json(["ts", "n"]).alias("j")).first().j == '{"ts":"2024-03-10T02:30:00.123Z"}'
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_jobs_do_not_depend_on_the_session_zone(spark, data_dir):
+    import os
+
+    from landfall.plans import broker, landing, ledger, raw
+    from tests.support import spark_rows
+
+    folder = os.path.join(data_dir, "sf0.01")
+    jobs = [broker.week_start_buckets, broker.format_iso_instants, raw.weekly_location_counts,
+            ledger.format_iso_dates, ledger.weekly_ledger_amounts, landing.late_landing_files]
+    utc = [spark_rows(job(spark, folder)) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        la = [spark_rows(job(spark, folder)) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for job, a, b in zip(jobs, utc, la):
+        assert a == b, job.__name__

@@ -1,0 +1 @@
+"""Column functions: message decoding, payload packing, UTC calendar and JSON output."""

@@ -1,0 +1 @@
+"""DataFrame operators: stamping, row operations, conforming, tagging, running maxima, the change fold."""

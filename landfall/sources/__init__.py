@@ -1,0 +1 @@
+"""Readers: stored tables, landing folders, broker records and subscription messages."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs and their idempotent micro-batch writers."""

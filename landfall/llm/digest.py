@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from landfall.llm.texts import owners, slices, utf8
 
@@ -54,7 +55,7 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 1 - np.minimum(1, (apart + LENGTH_WEIGHT * longer) / MOST)
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def fingerprint(text: pa.Array) -> pa.Array:
     """The digest of each text as hexadecimal digits; NULL counts as the empty text."""
     found = []
@@ -63,7 +64,7 @@ def fingerprint(text: pa.Array) -> pa.Array:
     return pa.array(found, pa.string())
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(T.DoubleType())
 def fingerprint_likeness(a: pa.Array, b: pa.Array) -> pa.Array:
     """How alike two fingerprints are, from 0 to 1. Both must be results of ``fingerprint``."""
     rows = lambda x: np.frombuffer(bytes.fromhex("".join(x.to_pylist())), np.uint8).reshape(len(x), -1)

@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from landfall.llm.components import smallest_reachable
 from landfall.llm.texts import SpanHashes, mix, owners, slices, utf8, words
@@ -132,7 +133,7 @@ def matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), HASHES)
 
 
-@F.arrow_udf("int")
+@F.arrow_udf(T.IntegerType())
 def agreement(a: pa.Array, b: pa.Array) -> pa.Array:
     """Agreeing bytes of two signatures, NULL where the test drops the pair."""
     left, agreed = plausible(matrix(a), matrix(b))
@@ -166,7 +167,7 @@ def verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     sets = documents.join(wanted, "doc_id").select("doc_id", "text").mapInArrow(run, "doc_id long, members binary")
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("members").alias(f"set_{name}"))
 
-    @F.arrow_udf("boolean")
+    @F.arrow_udf(T.BooleanType())
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
         out = []
         for x, y in zip(a, b, strict=True):

@@ -17,6 +17,9 @@ JSON_WRITE_OPTIONS = {
 }
 
 
+MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"  # all that a timestamp holds
+
+
 def row_json(columns: Sequence[str]) -> Column:
     """One JSON object per row holding exactly the non-NULL ``columns`` by name."""
     return F.to_json(F.struct(*columns), JSON_WRITE_OPTIONS)
@@ -25,5 +28,5 @@ def row_json(columns: Sequence[str]) -> Column:
 def key_fingerprint(columns: Sequence[str]) -> Column:
     """A non-NULL text equal for two rows exactly when they agree on ``columns``
     (NULL agreeing with NULL): the SHA-256 of the columns as JSON with NULLs kept."""
-    opts = dict(JSON_WRITE_OPTIONS, ignoreNullFields="false")
+    opts = dict(JSON_WRITE_OPTIONS, ignoreNullFields="false", timestampFormat=MICROSECOND_FORMAT)
     return F.sha2(F.to_json(F.struct(*columns), opts), 256)

@@ -21,6 +21,8 @@ be told apart from text.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,9 +45,6 @@ JSON_OPTIONS = {
     "allowComments": "false",
 }
 
-# Sentinel key appended after the text; a parse that sees it as the second and
-# last element proves the text was one complete value.
-_SENTINEL = "__landfall_end__"
 
 # Five hyphen-separated hex groups of 1-8, 1-4, 1-4, 1-4 and 1-12 digits.
 UUID_PATTERN = (
@@ -105,14 +104,18 @@ def decode_messages(
     text parsed a second time with VARIANT fields, which tells a nested value
     from a string that merely starts with a bracket.
     """
+    # A key appended after the text; a parse that sees it in the second and last
+    # element proves the text was one complete value. Drawn for each call, so
+    # that no producer can forge it.
+    sentinel = f"end_{uuid.uuid4().hex}"
     fields = list(MESSAGE_FIELDS)
     text_schema = "array<struct<{}>>".format(", ".join(
         [f"`{f}`: string" for f in fields]
         + [f"`{f}`: variant" for f in extra_text_fields]
-        + [f"`{_SENTINEL}`: boolean"]))
+        + [f"`{sentinel}`: boolean"]))
     variant_schema = "array<struct<{}>>".format(", ".join(
-        [f"`{f}`: variant" for f in fields] + [f"`{_SENTINEL}`: boolean"]))
-    wrapped = F.concat(F.lit("["), F.col(text_col), F.lit(f',{{"{_SENTINEL}":true}}]'))
+        [f"`{f}`: variant" for f in fields] + [f"`{sentinel}`: boolean"]))
+    wrapped = F.concat(F.lit("["), F.col(text_col), F.lit(f',{{"{sentinel}":true}}]'))
     parsed_col = f"__{out}_parsed"
     # Parse once, as the output of a one-row generator: Catalyst cannot push a
     # filter on the decoded fields below a generator, so the parse is never
@@ -124,7 +127,7 @@ def decode_messages(
     one_object = (
         F.coalesce(F.size(p) == 2, F.lit(False))
         & first.isNotNull()
-        & F.coalesce(p.getItem(1).getField(_SENTINEL), F.lit(False))
+        & F.coalesce(p.getItem(1).getField(sentinel), F.lit(False))
     )
     may_nest = _may_nest(first["id"]) | _may_nest(first["name"]) | _may_nest(first["location"])
     second = F.from_json(wrapped, variant_schema, JSON_OPTIONS).getItem(0)

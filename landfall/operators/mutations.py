@@ -52,6 +52,7 @@ REASON_BAD_SET = "set columns missing or not writable"
 REASON_TOO_LONG = "value exceeds column length"
 REASON_KEY_EXISTS = "insert on existing key"
 REASON_KEY_ABSENT = "update on absent key"
+STATIC_REASONS = (REASON_BAD_OP, REASON_BAD_ID, REASON_BAD_SET, REASON_TOO_LONG)  # whatever the table holds
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,11 @@ def _base_of(path: str) -> str:
     return head if head.endswith("/") or cut == len(path) else head.rsplit("/", 1)[0] + "/"
 
 
+def _decoded(uri: Column) -> Column:
+    """A file's path as it is named; the metadata column has it as a URI, where a plus sign stands for itself."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def _zip_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
@@ -49,7 +54,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     text = (
         spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
-        .select(F.col("_metadata.file_path").alias("file_path"), "value")
+        .select(_decoded(F.col("_metadata.file_path")).alias("file_path"), "value")
         .where(~F.col("file_path").endswith(".zip"))
     )
     zips = (

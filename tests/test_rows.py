@@ -1,7 +1,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.operators.rows import filter_rows, flat_map_rows, map_rows, process_rows, when_not_null, when_null
+from landfall.operators.rows import (
+    filter_rows,
+    flat_map_rows,
+    map_rows,
+    output_of,
+    process_rows,
+    process_tagged_rows,
+    when_not_null,
+    when_null,
+)
 from landfall.operators.tagged import split_by_tag
 from landfall.schemas import BROKER_RECORD
 from landfall.sinks.text import read_lines, write_lines
@@ -72,3 +81,27 @@ def test_write_lines_rejects_null(spark, scratch):
     assert sorted(r.line for r in read_lines(spark, f"{scratch}/ok").collect()) == ["", "a"]
     with pytest.raises(Exception):
         write_lines(spark.createDataFrame([("a",), (None,)], "v string"), "v", f"{scratch}/bad")
+
+
+def test_user_code_sees_and_returns_exact_values(spark):
+    big = 2**53 + 1  # no double holds it
+    df = spark.createDataFrame([(1, big), (2, None)], "k int, n long")
+    seen = process_rows(df, lambda row, _: [(row["k"], row["n"], row["n"] is None)], "k int, n long, missing boolean")
+    assert sorted(map(tuple, seen.collect())) == [(1, big, False), (2, None, True)]
+
+
+def test_user_code_emits_to_outputs_of_different_types(spark):
+    df = spark.createDataFrame([(1, "a"), (2, None)], "k int, s string")
+
+    def sort_out(row, _):
+        yield "keys", (row["k"],)
+        if row["s"] is not None:
+            yield "texts", {"text": row["s"], "size": len(row["s"])}
+
+    out = process_tagged_rows(df, sort_out, {"keys": "k int", "texts": "text string, size long"})
+    assert sorted(r.k for r in output_of(out, "keys").collect()) == [1, 2]
+    assert [tuple(r) for r in output_of(out, "texts").collect()] == [("a", 1)]
+    with pytest.raises(KeyError):
+        output_of(out, "other")
+    with pytest.raises(Exception, match="not declared"):
+        process_tagged_rows(df, lambda row, _: [("other", None)], {"keys": "k int"}).collect()

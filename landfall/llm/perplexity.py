@@ -25,6 +25,7 @@ from landfall.sources.tables import read_table
 ORDER = 4
 CLASS_BITS = 6
 SYMBOLS = b"#*$%&|<>"
+LEAST = np.float32(1e-9)  # probability of what the estimates rule out
 BAND = 3.0  # interquartile ranges that a band extends beyond the quartiles
 
 
@@ -121,7 +122,7 @@ class NgramModel:
         """The log2 probability of every possible n-gram."""
         size = 1 << CLASS_BITS
         out = self.backoff.reshape(size, -1, 1) * self.shorter.reshape(1, -1, size)
-        out = np.log2(out, out=out).reshape(-1)
+        out = np.log2(np.maximum(out, LEAST, out=out), out=out).reshape(-1)
         out[self.hashes] = self.logs
         return out
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.byte_cnn import THRESHOLD, fit_quality, score_quality
@@ -20,10 +20,25 @@ from landfall.session import checkpoint_root
 from landfall.sources.tables import read_table
 
 
+OWN = ("doc_id", "text", "source")  # the columns that stages work with
+
+
+def aside(docs: DataFrame) -> DataFrame:
+    """Put the columns that no stage needs into one, where their names can't clash with a stage's own."""
+    return docs.select(*OWN, F.struct(*(c for c in docs.columns if c not in OWN)).alias("_others"))
+
+
+def restored(docs: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The given columns again, some of them with new values."""
+    old = {c: F.col(c) if c in OWN else F.col("_others").getField(c) for c in columns}
+    return docs.select(*(value.alias(c) for c, value in (old | changed).items()))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. It learns from the stored labels of the documents given."""
     network = fit_quality(docs, read_table(spark, sf_dir, "labels"))
-    return score_quality(docs, network, keep=docs.columns).where(F.col("score") >= THRESHOLD).select(*docs.columns)
+    scored = score_quality(aside(docs), network, keep=[*OWN, "_others"])
+    return restored(scored.where(F.col("score") >= THRESHOLD), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,13 +49,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds. A character cut in two goes whole; n_chars follows the text."""
-    cut = without_repeats(find_repeats(docs), keep=[c for c in docs.columns if c not in ("text", "n_chars")], decoded=True)
-    return cut.select("*", F.col("kept").alias("text"), F.char_length("kept").cast("long").alias("n_chars")).select(*docs.columns)
+    cut = without_repeats(find_repeats(aside(docs)), keep=["doc_id", "source", "_others"], decoded=True)
+    return restored(cut.withColumnRenamed("kept", "text"), docs.columns, n_chars=F.char_length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source to its target weight; documents stand in training order, as often as they are taken."""
-    return in_training_order(place(docs, RAMPS)).select(*docs.columns)
+    return restored(in_training_order(place(aside(docs), RAMPS)), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

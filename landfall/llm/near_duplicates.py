@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.llm.components import smallest_reachable
-from landfall.llm.texts import SpanHashes, mix, owners, slices, utf8, words
+from landfall.llm.texts import LOWER, SpanHashes, mix, owners, slices, utf8, words
 from landfall.sources.tables import read_table
 
 RUN = 4  # words in a shingle
@@ -36,8 +36,6 @@ BATCH = 24  # signature bytes that the test reads at a time
 MISS = 1e-5  # chance at which the test may drop a similar pair
 BLOCK = 1000  # sets of a bucket compared in one group
 LEADERS = 3  # of a set's buckets' random sets, how many are verified
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[ord("A"):ord("Z") + 1] += 32
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -143,8 +141,11 @@ def agreement(a: pa.Array, b: pa.Array) -> pa.Array:
 
 
 def buckets(sets: DataFrame) -> DataFrame:
-    """doc_id, signature and bucket (the band's number and bytes), for buckets that hold two sets at least."""
-    band = lambda k: F.concat(F.lit(bytes([k])), F.substring("signature", k * ROWS + 1, ROWS))
+    """doc_id, bucket and the bucket's random set, for buckets that hold two sets at least.
+
+    A bucket is a hash of the band's bytes with the band's number in the last six bits.
+    """
+    band = lambda k: F.xxhash64(F.substring("signature", k * ROWS + 1, ROWS)).bitwiseAND(-64).bitwiseOR(k)
     rows = sets.select("doc_id", F.explode(F.array(*map(band, range(BANDS)))).alias("bucket"))
     # The random set: the one whose id and bucket hash lowest.
     leader = F.min_by("doc_id", F.xxhash64("doc_id", "bucket")).alias("leader")
@@ -152,19 +153,25 @@ def buckets(sets: DataFrame) -> DataFrame:
     return rows.join(shared, "bucket")
 
 
-def verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+def full_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The whole shingle sets of the documents in ``ids``: doc_id, members (32-bit hashes).
+
+    Two sets of a thousand shingles share a hash by chance once in 4,000 pairs.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             hashed, first = shingles(part.column("text"))
-            # 32 bits do: two sets of thousands share a value by chance once in a thousand pairs at most.
             short = (hashed >> np.uint64(24)).astype(np.uint32)
             sets = [short[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], names=["doc_id", "members"])
 
-    sets = documents.join(wanted, "doc_id").select("doc_id", "text").mapInArrow(run, "doc_id long, members binary")
+    found = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    return found.mapInArrow(run, "doc_id long, members binary")
+
+
+def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar."""
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("members").alias(f"set_{name}"))
 
     @F.arrow_udf(T.BooleanType())
@@ -172,7 +179,7 @@ def verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
         out = []
         for x, y in zip(a, b, strict=True):
             x, y = (np.frombuffer(v.as_buffer(), np.uint32) for v in (x, y))
-            shared = len(np.intersect1d(x, y, assume_unique=False))
+            shared = len(np.intersect1d(x, y))
             out.append(100 * shared >= SIMILAR * (len(x) + len(y) - shared))
         return pa.array(out, pa.bool_())
 
@@ -200,7 +207,7 @@ def across_components(members: DataFrame) -> DataFrame:
         table = group.combine_chunks()
         column = lambda c: table[c].to_numpy()
         signature, component, ids = matrix(table["signature"].combine_chunks()), column("component"), column("doc_id")
-        band = table["bucket"][0].as_py()[0]
+        band = table["bucket"][0].as_py() & 63
         here = np.flatnonzero(column("own") == column("block"))
         out = [np.zeros((0, 2), np.int64)]
         for q in np.flatnonzero(column("outside")):
@@ -235,12 +242,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     rated = stars.join(signed("b"), "b").join(signed("a"), "a").select("a", "b", agreement("signature_a", "signature_b").alias("agreed"))
     order = Window.partitionBy("b").orderBy(F.desc("agreed"), "a")  # BANDS rows at most
     best = rated.where("agreed IS NOT NULL").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= LEADERS)
-    links = verified(best.select("a", "b"), documents).checkpoint()
+    whole = full_sets(documents, members.select("doc_id").distinct()).checkpoint()
+    links = verified(best.select("a", "b"), whole).checkpoint()
 
     joined = smallest_reachable(links)
     component = F.coalesce("component", "doc_id").alias("component")
     placed = members.join(joined, F.col("doc_id") == F.col("vertex"), "left").select("bucket", "doc_id", component)
-    rest = verified(across_components(placed.join(distinct, "doc_id")).checkpoint(), documents)
+    rest = verified(across_components(placed.join(distinct, "doc_id")).checkpoint(), whole)
     final = smallest_reachable(links.union(rest))
 
     known = groups.join(final, F.col("first") == F.col("vertex"), "left").select("key", F.coalesce("component", "first").alias("reached"))

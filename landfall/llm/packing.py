@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from landfall.llm.texts import SpanHashes, runs, slices, utf8
+from landfall.llm.texts import LOWER, SpanHashes, runs, slices, utf8
 from landfall.sources.tables import read_table
 
 LENGTH = 2048
@@ -34,7 +34,11 @@ VOCABULARY = "word_bpe_49k.json"
 # White space at which texts can be cut for this vocabulary: its splitter drops it, so no token spans it.
 CUTS = np.zeros(256, bool)
 CUTS[[0x20, 0x0A, 0x09, 0x0D]] = True
-CACHED_WORDS = 1_000_000
+# Where a letter is followed by one of these, its splitter always begins a new word.
+LETTERS, POINTS = np.zeros(256, bool), np.zeros(256, bool)
+LETTERS[list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")] = True
+POINTS[list(b".,;:!?")] = True
+CACHED_WORDS = 200_000
 
 
 class WordTokens:
@@ -52,7 +56,9 @@ class WordTokens:
         self.ids, self.first = np.array([END], np.uint32), np.array([0, 1])
 
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        # In small lots: the tokenizer's results take a hundred times the memory of the ids.
+        lots = (words[k:k + 1000] for k in range(0, len(words), 1000))
+        found = [x.ids for lot in lots for x in self.tokenizer.encode_batch(lot, add_special_tokens=False)]
         entries = len(self.first) - 1 + np.arange(len(words))
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)])
         self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32)])
@@ -63,7 +69,12 @@ class WordTokens:
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's closed by END, and where each text begins (one more than texts)."""
         data, bounds = utf8(column)
-        starts, ends, before = runs(~CUTS[data], bounds)
+        if b"<|" not in data.tobytes():  # its special tokens are in lower case; all else it lowers itself
+            data = LOWER[data]
+        starts, ends, _ = runs(~CUTS[data], bounds)
+        points = np.flatnonzero(LETTERS[data[:-1]] & POINTS[data[1:]]) + 1
+        starts, ends = np.union1d(starts, points), np.union1d(ends, points)
+        before = np.searchsorted(starts, bounds)
         hashes, example, which = np.unique(SpanHashes(data).of(starts, ends), return_index=True, return_inverse=True)
         if len(self.hashes) > CACHED_WORDS:
             self.forget()

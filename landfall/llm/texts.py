@@ -1,23 +1,26 @@
 """Whole columns of text as flat numpy arrays: bytes, words, and hashes of any span.
 
 Functions that run inside tasks work on slices of an Arrow batch that hold a
-few megabytes of text, so memory stays bounded however long the batches are.
+fraction of a megabyte of text, so memory stays bounded however long the batches are.
 A single text is never cut.
 """
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 18
 CONTINUATION = 0xC0, 0x80  # mask and value of the UTF-8 bytes that continue a character
 # Space, tab, line feed, vertical tab, form feed, carriage return: what parts words.
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+LOWER = np.arange(256, dtype=np.uint8)  # A-Z in lower case
+LOWER[ord("A"):ord("Z") + 1] += 32
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -33,6 +36,15 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYT
             to = max(at + 1, int(np.searchsorted(ends, before + most, side="right")))
             yield batch.slice(at, to - at)
             at = to
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system: the process goes on to idle or to run other tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

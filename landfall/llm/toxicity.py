@@ -23,15 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.llm.labels import first_by_hash, fold, texts_of
-from landfall.llm.texts import mix, slices, utf8
+from landfall.llm.texts import LOWER, mix, slices, utf8
 from landfall.sources.tables import read_table
 
 SEQUENCE = 5  # bytes of a feature
 FEATURE_BITS = 20
 LEVELS = (4, 5, 7)  # standard errors from which on evidence is counted
 HIDDEN = 8
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[ord("A"):ord("Z") + 1] += 32
 
 
 def features(data: np.ndarray) -> np.ndarray:

@@ -38,13 +38,14 @@ CUTS[[0x20, 0x0A, 0x09, 0x0D]] = True
 LETTERS, POINTS = np.zeros(256, bool), np.zeros(256, bool)
 LETTERS[list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")] = True
 POINTS[list(b".,;:!?")] = True
-CACHED_WORDS = 200_000
+CACHED_WORDS = 600_000
 
 
 class WordTokens:
     """Token ids of whole texts. Each distinct word is tokenised once and remembered by its hash."""
 
     def __init__(self, vocabulary: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
@@ -73,7 +74,7 @@ class WordTokens:
             data = LOWER[data]
         starts, ends, _ = runs(~CUTS[data], bounds)
         points = np.flatnonzero(LETTERS[data[:-1]] & POINTS[data[1:]]) + 1
-        starts, ends = np.union1d(starts, points), np.union1d(ends, points)
+        starts, ends = merged(starts, points), merged(ends, points)
         before = np.searchsorted(starts, bounds)
         hashes, example, which = np.unique(SpanHashes(data).of(starts, ends), return_index=True, return_inverse=True)
         if len(self.hashes) > CACHED_WORDS:
@@ -91,6 +92,12 @@ class WordTokens:
         return ids, begins[before + np.arange(len(before))]
 
 
+def merged(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The distinct values of two sorted arrays, sorted."""
+    both = np.sort(np.concatenate([a, b]), kind="stable")
+    return both[np.append(True, both[1:] != both[:-1])] if len(both) else both
+
+
 @dataclass
 class Piece:
     """Part of a document: its row's values, its first token's place there, its ids and the document's length."""

@@ -11,9 +11,12 @@ No document is shuffled, and a lost task is redone from its own input alone.
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -34,10 +37,14 @@ VOCABULARY = "word_bpe_49k.json"
 # White space at which texts can be cut for this vocabulary: its splitter drops it, so no token spans it.
 CUTS = np.zeros(256, bool)
 CUTS[[0x20, 0x0A, 0x09, 0x0D]] = True
-# Where a letter is followed by one of these, its splitter always begins a new word.
-LETTERS, POINTS = np.zeros(256, bool), np.zeros(256, bool)
-LETTERS[list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")] = True
-POINTS[list(b".,;:!?")] = True
+# Between a letter and one of these marks, in either order, its splitter always begins a new word. But an
+# apostrophe belongs with the letters after it, and bars stay whole because they stand in special tokens.
+LETTERS, MARKS = np.zeros(256, bool), np.zeros(256, bool)
+LETTERS[list(string.ascii_letters.encode())] = True
+MARKS[list((string.punctuation + string.digits).replace("|", "").encode())] = True
+LEADING = MARKS.copy()
+LEADING[ord("'")] = False
+LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 CACHED_WORDS = 600_000
 
 
@@ -47,8 +54,12 @@ class WordTokens:
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        # Its merges work on bytes, each written as a character.
+        written = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.letters = {c: written(chr(c))[0][0] for c in range(0xDF, 0x100)}
         self.forget()
 
     def forget(self) -> None:
@@ -56,10 +67,18 @@ class WordTokens:
         self.hashes, self.entry = np.zeros(1, np.uint64), np.zeros(1, np.int64)
         self.ids, self.first = np.array([END], np.uint32), np.array([0, 1])
 
-    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+    def tokenise(self, words: list[str]) -> list[list[int]]:
+        # A word of Latin letters is one word to the splitter too. It needs only the merges: a fifth of the time.
+        plain = [LATIN.fullmatch(x) for x in words]
+        others = [x for x, easy in zip(words, plain, strict=True) if not easy]
         # In small lots: the tokenizer's results take a hundred times the memory of the ids.
-        lots = (words[k:k + 1000] for k in range(0, len(words), 1000))
-        found = [x.ids for lot in lots for x in self.tokenizer.encode_batch(lot, add_special_tokens=False)]
+        lots = (others[k:k + 1000] for k in range(0, len(others), 1000))
+        found = (x.ids for lot in lots for x in self.tokenizer.encode_batch(lot, add_special_tokens=False))
+        merges, letters = self.tokenizer.model.tokenize, self.letters
+        return [[t.id for t in merges(x.lower().translate(letters))] if easy else next(found) for x, easy in zip(words, plain, strict=True)]
+
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        found = self.tokenise(words)
         entries = len(self.first) - 1 + np.arange(len(words))
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)])
         self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32)])
@@ -73,7 +92,8 @@ class WordTokens:
         if b"<|" not in data.tobytes():  # its special tokens are in lower case; all else it lowers itself
             data = LOWER[data]
         starts, ends, _ = runs(~CUTS[data], bounds)
-        points = np.flatnonzero(LETTERS[data[:-1]] & POINTS[data[1:]]) + 1
+        a, b = data[:-1], data[1:]
+        points = np.flatnonzero(LETTERS[a] & MARKS[b] | LEADING[a] & LETTERS[b]) + 1
         starts, ends = merged(starts, points), merged(ends, points)
         before = np.searchsorted(starts, bounds)
         hashes, example, which = np.unique(SpanHashes(data).of(starts, ends), return_index=True, return_inverse=True)
@@ -92,6 +112,12 @@ class WordTokens:
         return ids, begins[before + np.arange(len(before))]
 
 
+@lru_cache(maxsize=1)
+def word_tokens(vocabulary: str) -> WordTokens:
+    """Shared by all tasks that a Python worker runs, so that each word is tokenised once per worker."""
+    return WordTokens(vocabulary)
+
+
 def merged(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The distinct values of two sorted arrays, sorted."""
     both = np.sort(np.concatenate([a, b]), kind="stable")
@@ -179,7 +205,7 @@ def pack(documents: DataFrame, vocabulary: str, *, keep: list[str], with_ids: bo
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, rows = WordTokens(shared.value), []
+        tokens, rows = word_tokens(shared.value), []
         sequence = TaskContext.get().partitionId() << 40
 
         def emit(pieces: list[Piece]) -> None:

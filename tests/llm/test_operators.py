@@ -131,6 +131,20 @@ def test_packing_round_trip(documents, texts, empty):
     assert packing.pack(empty, vocabulary, keep=["doc_id"]).count() == 0
 
 
+def test_tokens_of_odd_words():
+    from tokenizers import Tokenizer
+
+    vocabulary = packing.read_vocabulary()
+    tokens, tokenizer, rng = packing.WordTokens(vocabulary), Tokenizer.from_str(vocabulary), random.Random(4)
+    parts = ["'s", "'", "don't", "'LL", "a", "Ab", "|", "<|endoftext|>", "<|", "|>", ".", "..", "23", "é", "e\u0301", "\u0301", "=\u0338"]
+    parts += ["İ", "ß", "ÀÞ", "÷", "日本", "\n", " ", "\u00a0", "\x0b", "-", "_", "\x00"]
+    for _ in range(40):
+        made_up = ["".join(rng.choices(parts, k=rng.randint(0, 9))) for _ in range(50)]
+        ids, begins = tokens(pa.array(made_up))
+        whole = [ids[a:b].tolist() for a, b in zip(begins[:-1], begins[1:], strict=True)]
+        assert whole == [x.ids + [packing.END] for x in tokenizer.encode_batch(made_up, add_special_tokens=False)]
+
+
 def test_text_counts_and_verdicts(spark, documents, texts, empty):
     rows = {r.doc_id: r for r in perplexity.judge(perplexity.measure(documents, perplexity.fit_ngrams(documents), keep=["doc_id", "lang"])).collect()}
     for k, text in texts:

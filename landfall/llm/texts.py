@@ -8,12 +8,14 @@ A single text is never cut.
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 SLICE_BYTES = 1 << 18
 CONTINUATION = 0xC0, 0x80  # mask and value of the UTF-8 bytes that continue a character
 # Space, tab, line feed, vertical tab, form feed, carriage return: what parts words.
@@ -47,6 +49,17 @@ def release_memory() -> None:
         trim(0)
 
 
+def releasing(task: Task) -> Task:
+    """For tasks that hold much until they end: return that memory, too, when all of it is free."""
+
+    @wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        release_memory()
+
+    return run
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, one after another, and where each begins (one more than texts); NULL is empty."""
     texts = pc.fill_null(column.cast(pa.large_binary()), b"")

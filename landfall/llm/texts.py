@@ -69,6 +69,17 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def split_bytes(values: np.ndarray) -> bytes:
+    """All first bytes of the values, then all second ones, and so on: high bytes that are mostly zero compress well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.dtype.itemsize).T.tobytes()
+
+
+def join_bytes(data: bytes, dtype: np.dtype | type | list) -> np.ndarray:
+    """The values that ``split_bytes`` took apart."""
+    dtype = np.dtype(dtype)
+    return np.frombuffer(np.frombuffer(data, np.uint8).reshape(dtype.itemsize, -1).T.tobytes(), dtype)
+
+
 def starts_character(data: np.ndarray) -> np.ndarray:
     """Which bytes begin a code point."""
     return (data & CONTINUATION[0]) != CONTINUATION[1]

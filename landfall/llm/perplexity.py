@@ -1,11 +1,20 @@
 """Quality rules: counts that betray poor text, and perplexity bands from an n-gram model of the corpus itself.
 
-The model is a modified Kneser-Ney model of four neighbouring bytes, each
-reduced to one of 64 classes. Spark counts the n-grams of all documents. The
-24-bit hash of an n-gram (its classes side by side, so no two collide) indexes
-sorted arrays, which bounds the model's size whatever the corpus. A document's
-perplexity is taken per word. Each language has its own band of usual
-perplexities; documents outside it are rejected.
+The model knows every pair of neighbouring words of all documents, so it grows
+with the corpus. A pair is either taken from the other documents, as often as
+they use it, or spelled byte by byte; both have the same chance. A document is
+no evidence for itself. As each word stands in two pairs, a pair counts half.
+
+Pairs are dealt out by their hashes. Each bucket sorts the hashes it gets,
+counts them, and answers with what each document saves over spelling. So no
+task holds the whole model, and texts are not shuffled.
+
+Spelling follows a modified Kneser-Ney model of four neighbouring bytes, each
+reduced to one of 64 classes. It only rates what no other document says, and is
+small enough for every task to hold.
+
+A document's perplexity is taken per word. Each language has its own band of
+usual perplexities; documents outside it are rejected.
 """
 
 from __future__ import annotations
@@ -15,17 +24,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.llm.texts import WHITE_SPACE, SpanHashes, mix, owners, repeated, slices, starts_character, utf8, words
+from landfall.llm.texts import WHITE_SPACE, SpanHashes, join_bytes, mix, owners, releasing, repeated, slices, split_bytes, starts_character, utf8, words
 from landfall.sources.tables import read_table
 
 ORDER = 4
 CLASS_BITS = 6
 SYMBOLS = b"#*$%&|<>"
 LEAST = np.float32(1e-9)  # probability of what the estimates rule out
+BLOCK = 1 << 21  # word pairs that a task gathers before it sends them
+SENT = 5  # bytes of a pair's hash that are sent; its bucket tells the rest
+UNIT = 64  # savings are sent in fractions of a bit, as whole numbers, so that their sum doesn't depend on the order
 BAND = 3.0  # interquartile ranges that a band extends beyond the quartiles
 
 
@@ -87,6 +100,7 @@ class NgramModel:
     logs: np.ndarray
     backoff: np.ndarray  # weight of the shorter n-gram, by the classes before the last one
     shorter: np.ndarray  # probability of every n-gram one class shorter
+    words: int = 0  # in all documents, about: places where white space ends
 
     @staticmethod
     def fit(hashes: np.ndarray, counts: np.ndarray) -> NgramModel:
@@ -130,7 +144,11 @@ class NgramModel:
 def fit_ngrams(documents: DataFrame) -> NgramModel:
     """Count in Spark and estimate from the sums: one row for each n-gram seen, 2 ** 24 at most."""
     counts = count_ngrams(documents).toArrow().sort_by("ngram")
-    return NgramModel.fit(counts["ngram"].to_numpy().astype(np.int64), counts["count"].to_numpy())
+    hashes, times = counts["ngram"].to_numpy().astype(np.int64), counts["count"].to_numpy()
+    model, space = NgramModel.fit(hashes, times), CLASSES[ord(" ")]
+    last, before = hashes & (1 << CLASS_BITS) - 1, hashes >> CLASS_BITS & (1 << CLASS_BITS) - 1
+    model.words = int(times[(before == space) & (last != space)].sum())
+    return model
 
 
 def text_counts(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
@@ -168,49 +186,165 @@ def text_counts(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
+def spelled_bits(table: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The bits that spelling takes before each byte, from the first text on. The first bytes of a text are free."""
+    found = ngrams(data)
+    out = np.zeros(len(data) + 1)
+    out[len(out) - len(found):] = np.where(within_texts(bounds, len(found)), -table[found], 0)
+    return np.cumsum(out, out=out)
+
+
+def word_pairs(data: np.ndarray, bounds: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, text and spelled bits (whole ones, 255 at most) of every two neighbouring words."""
+    starts, ends, first = words(data, bounds)
+    text, word = owners(first), SpanHashes(data).of(starts, ends)
+    pair = np.flatnonzero(text[:-1] == text[1:])
+    spelled = bits[ends[pair + 1]] - bits[starts[pair]]
+    return mix(mix(word[pair]) * np.uint64(3) + word[pair + 1]), text[pair], np.minimum(np.rint(spelled), 255).astype(np.uint8)
+
+
+def savings(pair: np.ndarray, doc: np.ndarray, spelled: np.ndarray, total: int) -> np.ndarray:
+    """Bits that each pair saves because other documents have it. Pairs of a document must stand together."""
+    order = np.argsort(pair, kind="stable")
+    pair, doc = pair[order], doc[order]
+    new = np.append(True, pair[1:] != pair[:-1])
+    own = new | np.append(True, doc[1:] != doc[:-1])
+    size = lambda begins: (lambda n: np.repeat(n, n))(np.diff(np.append(np.flatnonzero(begins), len(pair))))
+    others = size(new) - size(own)
+    seen = np.flatnonzero(others)
+    out = np.zeros(len(pair))
+    out[order[seen]] = np.log2(1 + others[seen] / total * np.exp2(spelled[order[seen]].astype(float)))
+    return out
+
+
 def measure(documents: DataFrame, model: NgramModel, *, keep: list[str]) -> DataFrame:
-    """The columns ``keep``, the counts of ``text_counts`` and ``bits_per_word``, the log2 of the perplexity per word.
+    """The columns ``keep``, the counts of ``text_counts``, ``bits_per_word`` and ``spelled_bits_per_word``.
 
-    It is NULL for texts without words or n-grams. A NULL text counts as empty.
+    The first is the log2 of the perplexity per word, the second the same if
+    all words are spelled. Both are NULL for texts without words or n-grams. A
+    NULL text counts as empty.
     """
-    shared = documents.sparkSession.sparkContext.broadcast([model.hashes, model.logs, model.backoff, model.shorter])
-    fields = [*(documents.schema[c] for c in keep), *(T.StructField(c, T.LongType()) for c in COUNTS)]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    spark = documents.sparkSession
+    places = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared = spark.sparkContext.broadcast([model.hashes, model.logs, model.backoff, model.shorter])
+    total = max(1, model.words)
+    rates = ("bits_per_word", "spelled_bits_per_word")
+    schema = T.StructType([*(documents.schema[c] for c in keep), *(T.StructField(c, T.LongType()) for c in COUNTS), *(T.StructField(c, T.DoubleType()) for c in rates)])
+
+    @releasing
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per block of documents: its pairs by bucket, and what is known of the documents themselves."""
         table = NgramModel(*shared.value).table()
+        block, held, rows, docs = TaskContext.get().partitionId() << 32, [], [], 0
+
+        def block_rows() -> Iterator[pa.RecordBatch]:
+            pair, doc, spelled = (np.concatenate(x) for x in zip(*held, strict=True))
+            place = (pair % np.uint64(places)).astype(np.min_scalar_type(places))
+            order = np.argsort(place, kind="stable")
+            edges = np.searchsorted(place[order], np.arange(places + 1))
+            pair = (pair // np.uint64(places)).view(np.uint8).reshape(-1, 8)[:, :SENT]
+            for p in np.flatnonzero(np.diff(edges)):
+                some = order[edges[p]:edges[p + 1]]
+                yield message(p, block, pair[some].tobytes(), split_bytes(np.diff(doc[some], prepend=0).astype(np.uint32)), spelled[some].tobytes(), None)
+            yield message(block % places, block, None, None, None, pa.Table.from_batches(rows))
+
         for part in slices(batches, "_text"):
             data, bounds = utf8(part.column("_text"))
-            found = ngrams(data)
-            bits = np.zeros(len(data) + 1)
-            np.cumsum(np.where(within_texts(bounds, len(found)), -table[found], 0), out=bits[1:len(found) + 1])
-            bits[len(found) + 1:] = bits[len(found)]
+            bits = spelled_bits(table, data, bounds)
+            pair, text, spelled = word_pairs(data, bounds, bits)
+            held.append((pair, text + docs, spelled))
             counts = text_counts(data, bounds)
-            total, n = np.diff(bits[bounds]), counts["n_words"]
-            rate = pa.array(total / np.maximum(n, 1), mask=(n == 0) | (total == 0))
-            columns = [*(part.column(c) for c in keep), *(pa.array(counts[c].astype(np.int64)) for c in COUNTS), rate]
-            yield pa.RecordBatch.from_arrays(columns, names=[*keep, *COUNTS, "bits_per_word"])
-
-    schema = T.StructType([*fields, T.StructField("bits_per_word", T.DoubleType())])
-    return documents.select(*keep, F.col("text").alias("_text")).mapInArrow(run, schema)
+            columns = [*(part.column(c) for c in keep), *(pa.array(counts[c].astype(np.int64)) for c in COUNTS), pa.array(np.diff(bits[bounds]))]
+            rows.append(pa.RecordBatch.from_arrays(columns, names=[*keep, *COUNTS, "_spelled"]))
+            docs += part.num_rows
+            if sum(len(x[0]) for x in held) >= BLOCK:
+                yield from block_rows()
+                block, held, rows, docs = block + 1, [], [], 0
+        if rows:
+            yield from block_rows()
+
+    @releasing
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What the documents of each block save by the pairs of one bucket."""
+        blocks, pairs, docs, spelled, first = [], [], [], [], [0]
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if row["rows"] is not None:
+                yield message(row["place"], row["block"], None, None, None, row["rows"])
+                continue
+            wide = np.zeros((len(row["spelled"]), 8), np.uint8)
+            wide[:, :SENT] = np.frombuffer(row["pairs"], np.uint8).reshape(-1, SENT)
+            doc = np.cumsum(join_bytes(row["docs"], np.uint32), dtype=np.int64)
+            blocks.append(row["block"])
+            pairs.append(wide.view(np.uint64)[:, 0])
+            docs.append(doc + first[-1])
+            spelled.append(np.frombuffer(row["spelled"], np.uint8))
+            first.append(first[-1] + int(doc[-1]) + 1)
+        if not blocks:
+            return
+        doc = np.concatenate(docs)
+        saved = np.bincount(doc, savings(np.concatenate(pairs), doc, np.concatenate(spelled), total))
+        saved = np.rint(saved * UNIT).astype(np.uint32)
+        for k, block in enumerate(blocks):
+            some = saved[first[k]:first[k + 1]]
+            which = np.flatnonzero(some)
+            if len(which):
+                yield message(block % places, block, split_bytes(some[which]), split_bytes(np.diff(which, prepend=0).astype(np.uint32)), None, None)
+
+    def conclude(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add up what each document saves."""
+        known, answers = {}, {}
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if row["rows"] is not None:
+                known[row["block"]] = row["rows"]
+            else:
+                answers.setdefault(row["block"], []).append((row["docs"], row["pairs"]))
+        for block, rows in known.items():
+            table = pa.ipc.open_stream(rows).read_all()
+            saved = np.zeros(table.num_rows, np.int64)
+            for docs, some in answers.pop(block, []):
+                saved[np.cumsum(join_bytes(docs, np.uint32), dtype=np.int64)] += join_bytes(some, np.uint32)
+            n, spelled = table["n_words"].to_numpy(), table["_spelled"].to_numpy()
+            bits = spelled + (np.maximum(n - 1, 0) - saved / UNIT) / 2  # one bit tells whether a pair is spelled
+            for name, x in zip(rates, (bits, spelled), strict=True):
+                table = table.append_column(name, pa.array(x / np.maximum(n, 1), mask=(n == 0) | (spelled == 0)))
+            yield from table.select(schema.names).to_batches()
+
+    sent = "place int, block long, pairs binary, docs binary, spelled binary, rows binary"
+    asked = documents.select(*keep, F.col("text").alias("_text")).mapInArrow(ask, sent)
+    answered = asked.repartitionById(places, F.col("place")).mapInArrow(answer, sent)
+    return answered.repartitionById(places, F.col("place")).mapInArrow(conclude, schema)
+
+
+def message(place: int, block: int, pairs: bytes | None, docs: bytes | None, spelled: bytes | None, rows: pa.Table | bytes | None) -> pa.RecordBatch:
+    """One row on its way to the bucket ``place``: pairs or savings of a block's documents, or their other columns."""
+    if isinstance(rows, pa.Table):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema) as stream:
+            stream.write_table(rows.combine_chunks())
+        rows = sink.getvalue().to_pybytes()
+    return pa.RecordBatch.from_arrays([pa.array([int(place)], pa.int32()), pa.array([block], pa.int64()), *(pa.array([x], pa.binary()) for x in (pairs, docs, spelled, rows))],
+                                      names=["place", "block", "pairs", "docs", "spelled", "rows"])
 
 
 def judge(measured: DataFrame) -> DataFrame:
     """Add base_failed (too short, or mostly repeated runs) and kept (also within its language's perplexity band).
 
     A band runs from the lower quartile to the upper one of the language's
-    documents that pass the base rules, BAND times their distance further on
-    both sides. NULL is a language of its own. A text without perplexity fails
-    the base rules.
+    documents that pass the base rules, and BAND times their distance further on
+    both sides. Other documents that quote a text make it easy to foretell,
+    whether it is good or poor. So its spelling must lie within a band by
+    itself, and with known pairs it must not exceed a second upper edge. NULL is
+    a language of its own. A text without perplexity fails the base rules.
     """
     base = measured.withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
     quartiles = base.where(~F.col("base_failed")).groupBy(F.col("lang").alias("_lang")).agg(
-        F.percentile_approx("bits_per_word", [0.25, 0.75]).alias("q")
+        F.percentile_approx("spelled_bits_per_word", [0.25, 0.75]).alias("s"), F.percentile_approx("bits_per_word", [0.25, 0.75]).alias("q")
     )
-    edge = BAND * (F.col("q")[1] - F.col("q")[0])
-    bands = quartiles.select("_lang", (F.col("q")[0] - edge).alias("lowest_bits"), (F.col("q")[1] + edge).alias("highest_bits"))
+    edge = BAND * (F.col("s")[1] - F.col("s")[0])
+    bands = quartiles.select("_lang", (F.col("s")[0] - edge).alias("lowest_bits"), (F.col("q")[1] + edge).alias("highest_bits"), (F.col("s")[1] + edge).alias("highest_spelled_bits"))
     joined = base.join(F.broadcast(bands), F.col("lang").eqNullSafe(F.col("_lang")), "left").drop("_lang")  # a row per language
-    usual = F.coalesce(F.col("bits_per_word").between(F.col("lowest_bits"), F.col("highest_bits")), F.lit(False))
-    return joined.withColumn("kept", ~F.col("base_failed") & usual)
+    usual = F.col("spelled_bits_per_word").between(F.col("lowest_bits"), F.col("highest_spelled_bits")) & (F.col("bits_per_word") <= F.col("highest_bits"))
+    return joined.withColumn("kept", ~F.col("base_failed") & F.coalesce(usual, F.lit(False)))
 
 
 def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -157,6 +157,25 @@ def test_text_counts_and_verdicts(spark, documents, texts, empty):
     assert perplexity.judge(perplexity.measure(empty, perplexity.fit_ngrams(documents), keep=["doc_id", "lang"])).count() == 0
 
 
+def test_shuffled_words_are_not_prose(spark):
+    # Made-up texts of a few set phrases, and one with the same words in any order. Equal endings hide the order from neighbouring bytes.
+    rng = random.Random(6)
+    phrases = [prose(rng, 6).replace(" ", "ing ") + "ing" for _ in range(40)]
+    made = [" ".join(rng.choices(phrases, k=30)) for _ in range(60)]
+    mixed = made[0].split()
+    rng.shuffle(mixed)
+    documents = spark.createDataFrame([(k, t, "en") for k, t in enumerate([*made, " ".join(mixed)])], "doc_id long, text string, lang string").repartition(3)
+    measured = perplexity.measure(documents, perplexity.fit_ngrams(documents), keep=["doc_id", "lang"])
+    bits = {r.doc_id: r.bits_per_word for r in measured.collect()}
+    assert bits.pop(60) > 1.3 * max(bits.values())
+
+
+def test_savings_count_other_documents_only():
+    pair, doc = np.array([7, 7, 8, 7, 9, 9], np.uint64), np.array([0, 0, 0, 1, 1, 1])
+    saved = perplexity.savings(pair, doc, np.full(6, 4, np.uint8), 6)
+    assert np.allclose(saved, np.log2(1 + np.array([1, 1, 0, 2, 0, 0]) / 6 * 16))
+
+
 def test_ngram_probabilities_add_up():
     data = np.frombuffer(b"the cat sat on the mat and the dog sat on the log. " * 3, np.uint8)
     hashes, counts = np.unique(perplexity.ngrams(data), return_counts=True)

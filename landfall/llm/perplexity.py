@@ -13,7 +13,8 @@ Spelling follows a modified Kneser-Ney model of four neighbouring bytes, each
 reduced to one of 64 classes. It only rates what no other document says, and is
 small enough for every task to hold.
 
-A document's perplexity is taken per word. Each language has its own band of
+A document's perplexity is taken per word that has a letter or digit, so signs
+between words add to it and don't thin it out. Each language has its own band of
 usual perplexities; documents outside it are rejected.
 """
 
@@ -37,9 +38,9 @@ CLASS_BITS = 6
 SYMBOLS = b"#*$%&|<>"
 LEAST = np.float32(1e-9)  # probability of what the estimates rule out
 BLOCK = 1 << 21  # word pairs that a task gathers before it sends them
-SENT = 5  # bytes of a pair's hash that are sent; its bucket tells the rest
+SENT = 40  # bits of a pair's hash that are sent; its bucket tells more
 UNIT = 64  # savings are sent in fractions of a bit, as whole numbers, so that their sum doesn't depend on the order
-BAND = 3.0  # interquartile ranges that a band extends beyond the quartiles
+BAND = 2.5  # interquartile ranges that a band extends beyond the quartiles
 
 
 def _classes() -> np.ndarray:
@@ -55,6 +56,7 @@ def _classes() -> np.ndarray:
 
 
 CLASSES = _classes()
+SPOKEN = (CLASSES < 52) | (CLASSES == CLASSES[ord("0")]) | (np.arange(256) >= 128)  # bytes of letters and digits
 
 
 def ngrams(data: np.ndarray) -> np.ndarray:
@@ -203,8 +205,15 @@ def word_pairs(data: np.ndarray, bounds: np.ndarray, bits: np.ndarray) -> tuple[
     return mix(mix(word[pair]) * np.uint64(3) + word[pair + 1]), text[pair], np.minimum(np.rint(spelled), 255).astype(np.uint8)
 
 
+def spoken_words(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many words of each text have a letter or digit; any character beyond ASCII counts as one."""
+    starts, ends, first = words(data, bounds)
+    letters = np.concatenate([[0], np.cumsum(SPOKEN[data])])
+    return np.diff(np.concatenate([[0], np.cumsum(letters[ends] > letters[starts])])[first])
+
+
 def savings(pair: np.ndarray, doc: np.ndarray, spelled: np.ndarray, total: int) -> np.ndarray:
-    """Bits that each pair saves because other documents have it. Pairs of a document must stand together."""
+    """Bits that each pair saves because other documents have it. Equal pairs of a document must stand together."""
     order = np.argsort(pair, kind="stable")
     pair, doc = pair[order], doc[order]
     new = np.append(True, pair[1:] != pair[:-1])
@@ -220,8 +229,8 @@ def savings(pair: np.ndarray, doc: np.ndarray, spelled: np.ndarray, total: int)
 def measure(documents: DataFrame, model: NgramModel, *, keep: list[str]) -> DataFrame:
     """The columns ``keep``, the counts of ``text_counts``, ``bits_per_word`` and ``spelled_bits_per_word``.
 
-    The first is the log2 of the perplexity per word, the second the same if
-    all words are spelled. Both are NULL for texts without words or n-grams. A
+    The first is the log2 of the perplexity per word with a letter or digit, the
+    second the same if all words are spelled. Both are NULL for texts without words or n-grams. A
     NULL text counts as empty.
     """
     spark = documents.sparkSession
@@ -239,13 +248,14 @@ def measure(documents: DataFrame, model: NgramModel, *, keep: list[str]) -> Data
 
         def block_rows() -> Iterator[pa.RecordBatch]:
             pair, doc, spelled = (np.concatenate(x) for x in zip(*held, strict=True))
-            place = (pair % np.uint64(places)).astype(np.min_scalar_type(places))
-            order = np.argsort(place, kind="stable")
-            edges = np.searchsorted(place[order], np.arange(places + 1))
-            pair = (pair // np.uint64(places)).view(np.uint8).reshape(-1, 8)[:, :SENT]
+            pair = pair % np.uint64(places) << np.uint64(SENT) | pair >> np.uint64(64 - SENT)
+            order = np.argsort(pair, kind="stable")  # gaps between sorted hashes are shorter than hashes
+            pair, doc, spelled = pair[order], doc[order], spelled[order]
+            edges = np.searchsorted(pair, np.arange(places + 1, dtype=np.uint64) << np.uint64(SENT))
             for p in np.flatnonzero(np.diff(edges)):
-                some = order[edges[p]:edges[p + 1]]
-                yield message(p, block, pair[some].tobytes(), split_bytes(np.diff(doc[some], prepend=0).astype(np.uint32)), spelled[some].tobytes(), None)
+                some = slice(edges[p], edges[p + 1])
+                gaps = np.diff(pair[some], prepend=np.uint64(int(p) << SENT))
+                yield message(p, block, packed(gaps), packed(doc[some].astype(np.uint32)), packed(spelled[some]), None)
             yield message(block % places, block, None, None, None, pa.Table.from_batches(rows))
 
         for part in slices(batches, "_text"):
@@ -254,8 +264,8 @@ def measure(documents: DataFrame, model: NgramModel, *, keep: list[str]) -> Data
             pair, text, spelled = word_pairs(data, bounds, bits)
             held.append((pair, text + docs, spelled))
             counts = text_counts(data, bounds)
-            columns = [*(part.column(c) for c in keep), *(pa.array(counts[c].astype(np.int64)) for c in COUNTS), pa.array(np.diff(bits[bounds]))]
-            rows.append(pa.RecordBatch.from_arrays(columns, names=[*keep, *COUNTS, "_spelled"]))
+            columns = [*(part.column(c) for c in keep), *(pa.array(counts[c].astype(np.int64)) for c in COUNTS), pa.array(np.diff(bits[bounds])), pa.array(spoken_words(data, bounds))]
+            rows.append(pa.RecordBatch.from_arrays(columns, names=[*keep, *COUNTS, "_spelled", "_spoken"]))
             docs += part.num_rows
             if sum(len(x[0]) for x in held) >= BLOCK:
                 yield from block_rows()
@@ -271,14 +281,12 @@ def measure(documents: DataFrame, model: NgramModel, *, keep: list[str]) -> Data
             if row["rows"] is not None:
                 yield message(row["place"], row["block"], None, None, None, row["rows"])
                 continue
-            wide = np.zeros((len(row["spelled"]), 8), np.uint8)
-            wide[:, :SENT] = np.frombuffer(row["pairs"], np.uint8).reshape(-1, SENT)
-            doc = np.cumsum(join_bytes(row["docs"], np.uint32), dtype=np.int64)
+            doc = unpacked(row["docs"], np.uint32).astype(np.int64)
             blocks.append(row["block"])
-            pairs.append(wide.view(np.uint64)[:, 0])
+            pairs.append(np.cumsum(unpacked(row["pairs"], np.uint64)))
             docs.append(doc + first[-1])
-            spelled.append(np.frombuffer(row["spelled"], np.uint8))
-            first.append(first[-1] + int(doc[-1]) + 1)
+            spelled.append(unpacked(row["spelled"], np.uint8))
+            first.append(first[-1] + int(doc.max()) + 1)
         if not blocks:
             return
         doc = np.concatenate(docs)
@@ -303,10 +311,10 @@ def measure(documents: DataFrame, model: NgramModel, *, keep: list[str]) -> Data
             saved = np.zeros(table.num_rows, np.int64)
             for docs, some in answers.pop(block, []):
                 saved[np.cumsum(join_bytes(docs, np.uint32), dtype=np.int64)] += join_bytes(some, np.uint32)
-            n, spelled = table["n_words"].to_numpy(), table["_spelled"].to_numpy()
+            n, spoken, spelled = (table[c].to_numpy() for c in ("n_words", "_spoken", "_spelled"))
             bits = spelled + (np.maximum(n - 1, 0) - saved / UNIT) / 2  # one bit tells whether a pair is spelled
             for name, x in zip(rates, (bits, spelled), strict=True):
-                table = table.append_column(name, pa.array(x / np.maximum(n, 1), mask=(n == 0) | (spelled == 0)))
+                table = table.append_column(name, pa.array(x / np.maximum(spoken, 1), mask=(n == 0) | (spelled == 0)))
             yield from table.select(schema.names).to_batches()
 
     sent = "place int, block long, pairs binary, docs binary, spelled binary, rows binary"
@@ -315,6 +323,15 @@ def measure(documents: DataFrame, model: NgramModel, *, keep: list[str]) -> Data
     return answered.repartitionById(places, F.col("place")).mapInArrow(conclude, schema)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Compressed values, after their size in bytes."""
+    return values.nbytes.to_bytes(8) + pa.compress(split_bytes(values), codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, dtype: type) -> np.ndarray:
+    return join_bytes(pa.decompress(data[8:], int.from_bytes(data[:8]), codec="zstd", asbytes=True), dtype)
+
+
 def message(place: int, block: int, pairs: bytes | None, docs: bytes | None, spelled: bytes | None, rows: pa.Table | bytes | None) -> pa.RecordBatch:
     """One row on its way to the bucket ``place``: pairs or savings of a block's documents, or their other columns."""
     if isinstance(rows, pa.Table):

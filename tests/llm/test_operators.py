@@ -170,6 +170,16 @@ def test_shuffled_words_are_not_prose(spark):
     assert bits.pop(60) > 1.3 * max(bits.values())
 
 
+def test_bars_between_words_add_to_the_perplexity(spark):
+    # Made-up texts; every tenth has a bar after each word.
+    rng = random.Random(8)
+    made = [prose(rng, 200) for _ in range(100)]
+    rows = [(k, t if k % 10 else t.replace(" ", " | "), "en") for k, t in enumerate(made)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    measured = perplexity.measure(documents, perplexity.fit_ngrams(documents), keep=["doc_id", "lang"]).collect()
+    assert min(r.bits_per_word for r in measured if r.doc_id % 10 == 0) > max(r.bits_per_word for r in measured if r.doc_id % 10)
+
+
 def test_savings_count_other_documents_only():
     pair, doc = np.array([7, 7, 8, 7, 9, 9], np.uint64), np.array([0, 0, 0, 1, 1, 1])
     saved = perplexity.savings(pair, doc, np.full(6, 4, np.uint8), 6)

@@ -89,6 +89,13 @@ def test_anchor_with_very_many_passages(spark, monkeypatch):
     assert all((removed[k] >= 70) == (k % 2 == 1) for k in range(300))
 
 
+def test_a_task_tells_stretches_apart_by_whole_hashes():
+    one = np.ones(2, np.int64)
+    entries = suffix_dedup.as_entries(one.astype(np.uint64), np.array([7 << 32, 7 << 32 | 1], np.uint64), one, 60 * one, np.arange(2))
+    covered, doubt, _ = suffix_dedup.settle(suffix_dedup.anchors(entries), entries["content"], entries["doc"])
+    assert not covered.any() and doubt.all()
+
+
 def shingle_set(text):
     words = re.findall(WORD, (text or "").lower())
     return frozenset(tuple(words[k:k + 4]) for k in range(max(1, len(words) - 3))) if words else frozenset()

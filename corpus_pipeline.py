@@ -21,6 +21,7 @@ from landfall.sources.tables import read_table
 
 
 OWN = ("doc_id", "text", "source")  # the columns that stages work with
+SHINGLE = 5  # words in a row that near-duplicates are compared by
 
 
 def aside(docs: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
+    dropped = near_duplicates(docs, SHINGLE).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -1,6 +1,6 @@
 """Near-duplicate documents: MinHash bands propose pairs, a sequential Bayesian test prunes them, full sets decide.
 
-A document is the set of its runs of four words. Documents with equal sets are
+A document is the set of its runs of words, four long unless the caller says otherwise. Documents with equal sets are
 one from the start. Each other set has a signature of one-byte MinHashes, and
 signatures that agree on a whole band share a bucket.
 
@@ -28,7 +28,7 @@ from landfall.llm.components import smallest_reachable
 from landfall.llm.texts import LOWER, SpanHashes, mix, owners, slices, utf8, words
 from landfall.sources.tables import read_table
 
-RUN = 4  # words in a shingle
+RUN = 4  # words in a shingle, by default
 SIMILAR = 80  # per cent of the union that must be shared
 ROWS, BANDS = 6, 36  # a pair of similarity 0.8 shares no band once in 50,000
 HASHES = ROWS * BANDS
@@ -38,22 +38,22 @@ BLOCK = 1000  # sets of a bucket compared in one group
 LEADERS = 3  # of a set's buckets' random sets, how many are verified
 
 
-def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def shingles(column: pa.Array, length: int = RUN) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashed shingles of each text, sorted, and the number before each text.
 
-    A text with fewer than RUN words has its whole sequence as one, a text without words none.
+    A text with fewer than ``length`` words has its whole sequence as one, a text without words none.
     """
     data, bounds = utf8(column)
     data = LOWER[data]
     starts, ends, first = words(data, bounds)
     word = SpanHashes(data).of(starts, ends)
     counts = np.diff(first)
-    runs = np.where(counts >= RUN, counts - RUN + 1, np.minimum(counts, 1))
+    runs = np.where(counts >= length, counts - length + 1, np.minimum(counts, 1))
     text = np.repeat(np.arange(len(runs)), runs)
     begin = np.arange(len(text)) + np.repeat(first[:-1] - np.concatenate([[0], np.cumsum(runs)[:-1]]), runs)
     hashed = np.zeros(len(text), np.uint64)
     last = first[text + 1] - 1
-    for k in range(RUN):
+    for k in range(length):
         more = mix(hashed * np.uint64(31) + word[np.minimum(begin + k, last)])
         hashed = np.where(begin + k <= last, more, hashed)
     order = np.lexsort((hashed, text))
@@ -76,12 +76,12 @@ def signatures(hashed: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def describe_sets(documents: DataFrame) -> DataFrame:
+def describe_sets(documents: DataFrame, length: int) -> DataFrame:
     """doc_id, n_shingles, set_key (equal for equal sets only) and signature (NULL for empty sets)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            hashed, first = shingles(part.column("text"))
+            hashed, first = shingles(part.column("text"), length)
             counts = np.diff(first)
             total = lambda x: np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(x)])[first])
             keys = np.column_stack([total(mix(hashed)), total(mix(hashed ^ np.uint64(0x5851F42D4C957F2D))), counts.astype(np.uint64)])
@@ -153,7 +153,7 @@ def buckets(sets: DataFrame) -> DataFrame:
     return rows.join(shared, "bucket")
 
 
-def full_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
+def full_sets(documents: DataFrame, ids: DataFrame, length: int) -> DataFrame:
     """The whole shingle sets of the documents in ``ids``: doc_id, members (32-bit hashes).
 
     Two sets of a thousand shingles share a hash by chance once in 4,000 pairs.
@@ -161,7 +161,7 @@ def full_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            hashed, first = shingles(part.column("text"))
+            hashed, first = shingles(part.column("text"), length)
             short = (hashed >> np.uint64(24)).astype(np.uint32)
             sets = [short[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], names=["doc_id", "members"])
@@ -222,15 +222,15 @@ def across_components(members: DataFrame) -> DataFrame:
     return dealt.groupBy("bucket", "block").applyInArrow(compare, "a long, b long").distinct()
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, length: int = RUN) -> DataFrame:
     """Every document with n_shingles, component_id and kept: doc_id, n_shingles, component_id, kept.
 
     The component of a document is the smallest id that it reaches over links
-    between sets of which SIMILAR per cent are shared. Texts without words
+    between sets of runs of ``length`` words of which SIMILAR per cent are shared. Texts without words
     (NULL, empty, only white space) are linked with nothing. Documents without
     an id are kept and have no component.
     """
-    sets = describe_sets(documents).checkpoint()
+    sets = describe_sets(documents, length).checkpoint()
     full = sets.where("signature IS NOT NULL AND doc_id IS NOT NULL")
     groups = full.groupBy(F.col("set_key").alias("key")).agg(F.min("doc_id").alias("first"))
     firsts = full.join(groups, (F.col("set_key") == F.col("key")) & (F.col("doc_id") == F.col("first")))
@@ -242,7 +242,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     rated = stars.join(signed("b"), "b").join(signed("a"), "a").select("a", "b", agreement("signature_a", "signature_b").alias("agreed"))
     order = Window.partitionBy("b").orderBy(F.desc("agreed"), "a")  # BANDS rows at most
     best = rated.where("agreed IS NOT NULL").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= LEADERS)
-    whole = full_sets(documents, members.select("doc_id").distinct()).checkpoint()
+    whole = full_sets(documents, members.select("doc_id").distinct(), length).checkpoint()
     links = verified(best.select("a", "b"), whole).checkpoint()
 
     joined = smallest_reachable(links)

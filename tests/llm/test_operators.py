@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from landfall.llm import byte_cnn, chat, curriculum, digest, html_text, near_duplicates, packing, perplexity, suffix_dedup, toxicity
 from landfall.llm.merge import front_code, front_decode, merge_runs
 
@@ -116,6 +117,15 @@ def test_near_duplicates_equal_all_pairs(documents, texts, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_pipeline_keeps_texts_that_differ_in_five_places(spark):
+    # Made-up texts: 0.82 similar by runs of four words, 0.77 by runs of five.
+    words = [f"w{k}" for k in range(200)]
+    other = [f"x{k}" if k % 40 == 20 else w for k, w in enumerate(words)]
+    documents = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
+    assert near_duplicates.near_duplicates(documents).where("kept").count() == 1
+    assert corpus_pipeline.keep_one_of_each_group(spark, documents, "").count() == 2
+
+
 def test_packing_round_trip(documents, texts, empty):
     from tokenizers import Tokenizer
 

@@ -1,8 +1,8 @@
 """Document quality from a convolutional network over raw bytes, trained and run in numpy.
 
 A text is covered from its first to its last byte by chunks that overlap by
-one filter width less a byte. Every filter slides over every chunk; its
-strongest response in a chunk is kept (max pooling). The chunks' responses are
+one filter width less a byte. Every filter slides over every chunk in steps
+of two bytes; its strongest response in a chunk is kept (max pooling). The chunks' responses are
 combined into one probability that the text is worth training on.
 """
 

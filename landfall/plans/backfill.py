@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from landfall.plans.broker import POSITION, distinct_positions
 from landfall.plans.ingest import LoadResult, load_messages
-from landfall.sources.broker import ALL_TOPICS, decode_records, kafka_options
+from landfall.sources.broker import ALL_TOPICS, decode_records, kafka_options, with_payload_reason
 
 
 def offset_range(log: DataFrame, start, end) -> DataFrame:
@@ -63,9 +63,8 @@ def read_broker_range(spark: SparkSession, bootstrap_servers: str, topics: Seque
 def backfill_range(log: DataFrame, target_table: str, start, end, *, topics: Sequence[str] = ALL_TOPICS,
                    run_id: str | None = None, clock: datetime | None = None,
                    quarantine_path: str | None = None) -> LoadResult:
-    """Append the valid messages of the records in range to ``target_table``, quarantining the rest."""
+    """Append the valid messages of the records in range to ``target_table``, quarantining the rest with its bytes."""
     chosen = records_in_range(log.where(F.col("topic").isin(list(topics))), start, end)
-    decoded = decode_records(chosen.where(F.col("value").isNotNull())).withColumn(
-        "value_text", F.col("value").cast("string"))
+    decoded = with_payload_reason(decode_records(chosen.where(F.col("value").isNotNull())))
     return load_messages(decoded, target_table, POSITION, run_id=run_id, clock=clock, on_error="route",
-                         quarantine_path=quarantine_path, text_col="value_text")
+                         quarantine_path=quarantine_path, text_col="value")

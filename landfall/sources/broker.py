@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.messages import decode_messages
-from landfall.functions.payloads import header_says_gzip, utf8_text, with_payload_text
+from landfall.functions.payloads import REASON_BAD_PAYLOAD, header_says_gzip, utf8_text, with_payload_text
 from landfall.schemas import BROKER_COLUMNS
 
 ALL_TOPICS = ("ingest.messages", "ingest.messages.eu", "ingest.replay")
@@ -81,6 +81,12 @@ def decode_records(records: DataFrame, extra_text_fields: tuple[str, ...] = ("se
     return d.withColumn("status", status).drop("__payload_ok", "__text")
 
 
+def with_payload_reason(decoded: DataFrame) -> DataFrame:
+    """Records from :func:`decode_records`; those whose value can't be unpacked say so in ``msg.reason``."""
+    reason = F.when(F.col("status") == STATUS_BAD_PAYLOAD, F.lit(REASON_BAD_PAYLOAD)).otherwise(F.col("msg.reason"))
+    return decoded.withColumn("msg", F.col("msg").withField("reason", reason))
+
+
 def header_entries(records: DataFrame) -> DataFrame:
     """One row per header entry: topic, partition, offset, 0-based position, key and value."""
     return records.select(

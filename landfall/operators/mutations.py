@@ -164,15 +164,15 @@ def _writes(spec: KeyedTable, c: str) -> Column:
     return F.when(writes, F.struct("_phase", "_seq", value.alias("v")))
 
 
-def _final_rows(events: DataFrame, spec: KeyedTable, group: list[str]) -> DataFrame:
-    """Per ``group`` key: last setting state and the last written value of every column."""
+def _final_rows(events: DataFrame, spec: KeyedTable, group: list[str], *more: Column) -> DataFrame:
+    """Per ``group`` key: last setting state, the last written value of every column, and ``more`` aggregates."""
     op = F.col("_op")
     setter = op.isin("base", *SETTERS)
     aggs = [
         F.max(F.when(setter, F.struct("_phase", "_seq", (op != "delete").alias("exists")))).alias("_state"),
     ]
     aggs += [F.max(_writes(spec, c)).alias(f"_w_{c}") for c in spec.writable]
-    return events.groupBy(*group).agg(*aggs)
+    return events.groupBy(*group).agg(*aggs, *more)
 
 
 @dataclass
@@ -225,6 +225,29 @@ def apply_changes(
     return ApplyResult(untouched.unionByName(rows), rejected, events)
 
 
+def net_changes(base: DataFrame, mutations: DataFrame, spec: KeyedTable, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """One change per key whose row the log changes in the end: the key, ``_op``, ``_set`` and the set columns' values.
+
+    ``_op`` is ``delete`` or ``insert_or_update``, and ``_set`` names the columns
+    that end up different (all of them for a new key). As no key occurs twice
+    and both operations may be repeated, a store reaches the same end state in
+    whatever order and however often it gets these changes.
+    """
+    changes = table_changes(mutations, spec)
+    events, _ = _fold(base.select(*spec.columns), changes, spec, F.lit(1), chunk)
+    before = F.max(F.when(F.col("_op") == "base", F.struct(*spec.writable))).alias("_before")
+    ends = _final_rows(events, spec, [spec.key], before)
+    there, was_there = F.col("_state.exists"), F.col("_before").isNotNull()
+    changed = F.filter(F.array(*(F.when(~was_there | ~F.col(f"_w_{c}.v").eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in spec.writable)),
+                       lambda c: c.isNotNull())
+    named = ends.select(spec.key, F.when(there, F.lit("insert_or_update")).otherwise(F.lit("delete")).alias("_op"),
+                        F.when(there, changed).otherwise(F.array().cast("array<string>")).alias("_set"),
+                        was_there.alias("_was_there"), *(F.col(f"_w_{c}.v").alias(c) for c in spec.writable))
+    differs = F.when(F.col("_op") == "delete", F.col("_was_there")).otherwise(F.size("_set") > 0)
+    return named.where(differs).select(
+        spec.key, "_op", "_set", *(F.when(F.array_contains("_set", c), F.col(c)).alias(c) for c in spec.writable))
+
+
 def daily_snapshots(base: DataFrame, mutations: DataFrame, spec: KeyedTable,
                     amount: str = "amount", chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Roll the table forward one UTC day of ``emitted_at`` at a time.

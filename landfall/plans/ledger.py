@@ -8,6 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.payloads import utf8_text
 from landfall.functions.temporal import iso_date, utc_date, week_start
 from landfall.operators.mutations import (
     KEYED_TABLES,
@@ -17,8 +18,10 @@ from landfall.operators.mutations import (
     apply_changes,
     change_history,
     daily_snapshots,
+    net_changes,
     table_changes,
 )
+from landfall.operators.order import in_order
 from landfall.operators.sequence import DEFAULT_CHUNK
 from landfall.sinks.versions import write_next_version, write_version
 from landfall.sources.tables import read_table
@@ -140,3 +143,55 @@ def store_applied_changes(spark: SparkSession, tables_dir: str, name: str, out_r
     finally:
         res.events.unpersist()
     return version
+
+
+def ledger_net_changes(spark: SparkSession, tables_dir: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """The change log as one net change per ledger key, for a store that takes changes in any order."""
+    return net_changes(_base(spark, tables_dir, "ledger"), _mutations(spark, tables_dir), LEDGER, chunk)
+
+
+def account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account's entries in order of effect, numbered, with the balance after each."""
+    order = [F.col("effective_timestamp").asc_nulls_last(), F.col("id").asc_nulls_last()]
+    keep = {c: F.col(c) for c in ("id", "effective_timestamp", "amount")}
+    return in_order(_base(spark, tables_dir, "ledger"), ["account_id"], order, keep=keep, place="entry_no",
+                    sums={"balance": F.col("amount")}).select("account_id", "entry_no", "id", "effective_timestamp", "amount", "balance")
+
+
+def with_balances(records: DataFrame, entries: DataFrame) -> DataFrame:
+    """``records`` (topic, partition, offset, timestamp, account_id) with the entries of their account in effect by then.
+
+    Records and ledger rows are merged by account and time, and running sums
+    are carried over from the one to the other, so no record meets each of its
+    account's entries. An entry at the very time of a record counts.
+    """
+    columns = ("topic", "partition", "offset")
+    booked = entries.where("effective_timestamp IS NOT NULL AND account_id IS NOT NULL").select(
+        "account_id", F.col("effective_timestamp").alias("timestamp"), "amount", F.lit(1).alias("entry"))
+    known = records.where("account_id IS NOT NULL")
+    merged = booked.unionByName(known, allowMissingColumns=True)
+    order = [F.col("timestamp"), F.col("entry").desc_nulls_last()]
+    keep = {c: F.col(c) for c in (*columns, "timestamp")}
+    summed = in_order(merged, ["account_id"], order, keep=keep, place="place", sums={"entries": F.col("entry"), "balance": F.col("amount")})
+    result = summed.where("topic IS NOT NULL").unionByName(records.where("account_id IS NULL"), allowMissingColumns=True)
+    return result.select(*columns, "timestamp", "account_id", F.coalesce("entries", F.lit(0)).cast("long").alias("entries"), "balance")
+
+
+def records_with_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct broker record with its account's balance at the time of the record."""
+    records = read_table(spark, tables_dir, "broker_records").select("topic", "partition", "offset", "timestamp", utf8_text(F.col("key")).alias("account_id"))
+    return with_balances(records.dropDuplicates(["topic", "partition", "offset"]), _base(spark, tables_dir, "ledger"))
+
+
+# Reference SQL (DuckDB): places and sums over each account's entries.
+ACCOUNT_STATEMENTS_SQL = """
+SELECT account_id, row_number() OVER w AS entry_no, id, effective_timestamp, amount, CAST(sum(amount) OVER w AS BIGINT) AS balance
+FROM ledger WINDOW w AS (PARTITION BY account_id ORDER BY effective_timestamp NULLS LAST, id NULLS LAST ROWS UNBOUNDED PRECEDING)
+"""
+
+# Reference SQL (DuckDB): every record joined to all entries of its account up to its time.
+RECORDS_WITH_BALANCE_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", CAST(decode(key) AS VARCHAR) AS account_id FROM broker_records)
+SELECT topic, "partition", "offset", "timestamp", r.account_id, count(l.effective_timestamp) AS entries, CAST(sum(l.amount) AS BIGINT) AS balance
+FROM r LEFT JOIN ledger l ON l.account_id = r.account_id AND l.effective_timestamp <= r."timestamp" GROUP BY ALL
+"""

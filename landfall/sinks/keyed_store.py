@@ -17,9 +17,15 @@ class KeyedStoreClient(Protocol):
     def apply(self, changes: list[bytes]) -> None: ...
 
 
-def encoded_changes(changes: DataFrame, key: str = "id", order: str = "_seq") -> DataFrame:
+def encoded_changes(changes: DataFrame, key: str = "id", order: str | None = "_seq") -> DataFrame:
     """Changes as JSON bytes, hash-partitioned by key and ordered by ``order`` within each key,
-    so that every key's changes reach the store in sequence from a single task."""
+    so that every key's changes reach the store in sequence from a single task.
+
+    Without an ``order`` they stay where they are: changes that may be applied
+    in any order need no shuffle, and no key can hold up a task.
+    """
+    if order is None:
+        return changes.select(F.encode(row_json(changes.columns), "UTF-8").alias("change"))
     enc = changes.select(key, order, F.encode(row_json(changes.columns), "UTF-8").alias("change"))
     return enc.repartition(key).sortWithinPartitions(key, order)
 
@@ -41,7 +47,7 @@ def batches_by_bytes(items, max_bytes: int = MAX_BATCH_BYTES):
 
 
 def send_changes(changes: DataFrame, client_factory: Callable[[], KeyedStoreClient],
-                 max_bytes: int = MAX_BATCH_BYTES, key: str = "id", order: str = "_seq") -> None:
+                 max_bytes: int = MAX_BATCH_BYTES, key: str = "id", order: str | None = "_seq") -> None:
     """Deliver ``changes`` from the executors in batches of at most ``max_bytes`` bytes."""
 
     def send_partition(rows):

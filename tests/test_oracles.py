@@ -25,6 +25,8 @@ CASES = [
     (broker.approx_heavy_keys, broker.HEAVY_KEYS_SQL),
     (ledger.weekly_ledger_amounts, ledger.WEEKLY_LEDGER_AMOUNTS_SQL),
     (ledger.format_iso_dates, ledger.ISO_DATES_SQL),
+    (ledger.account_statements, ledger.ACCOUNT_STATEMENTS_SQL),
+    (ledger.records_with_balance, ledger.RECORDS_WITH_BALANCE_SQL),
     (subscription.dedupe_topic_messages, subscription.DISTINCT_MESSAGES_SQL),
     (landing.late_landing_files, landing.LATE_FILES_SQL),
 ]

@@ -6,11 +6,18 @@ signatures that agree on a whole band share a bucket.
 
 Links are sought in two passes, so that no group of copies is paired with
 itself. First every set is compared with one random set of each of its
-buckets, which joins nearly all of a group. Then only sets that share a bucket
-but no component yet are compared, block by block. In both passes a pair's
-signatures are read batch by batch; the pair is dropped as soon as the
-posterior probability of a similarity of 0.8 falls below MISS. What survives is
-verified on the full sets.
+buckets, which joins nearly all of a group. Then only sets that have no
+component in common yet are compared. In both passes a pair's signatures are
+read batch by batch; the pair is dropped as soon as the posterior probability
+of a similarity of 0.8 falls below MISS. What survives is verified on the full
+sets.
+
+Copies of one text can be so alike that no signature rules a link out, and yet
+not be linked. So sets that the first pass found plausible form a family, and
+the second pass brings the full sets of a family together, block by block. A
+task decides there on all of its pairs and gives out only links that join two
+components, never more than it has sets. Sets of different families, of which
+few are plausible, are paired by their buckets.
 """
 
 from __future__ import annotations
@@ -35,6 +42,7 @@ HASHES = ROWS * BANDS
 BATCH = 24  # signature bytes that the test reads at a time
 MISS = 1e-5  # chance at which the test may drop a similar pair
 BLOCK = 1000  # sets of a bucket compared in one group
+BLOCK_SHINGLES = 1 << 19  # shingles of a family's sets compared in one group
 LEADERS = 3  # of a set's buckets' random sets, how many are verified
 
 
@@ -154,16 +162,12 @@ def buckets(sets: DataFrame) -> DataFrame:
 
 
 def full_sets(documents: DataFrame, ids: DataFrame, length: int) -> DataFrame:
-    """The whole shingle sets of the documents in ``ids``: doc_id, members (32-bit hashes).
-
-    Two sets of a thousand shingles share a hash by chance once in 4,000 pairs.
-    """
+    """The whole shingle sets of the documents in ``ids``: doc_id, members (64-bit hashes)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             hashed, first = shingles(part.column("text"), length)
-            short = (hashed >> np.uint64(24)).astype(np.uint32)
-            sets = [short[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+            sets = [hashed[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], names=["doc_id", "members"])
 
     found = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")
@@ -178,7 +182,7 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
         out = []
         for x, y in zip(a, b, strict=True):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint32) for v in (x, y))
+            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
             shared = len(np.intersect1d(x, y))
             out.append(100 * shared >= SIMILAR * (len(x) + len(y) - shared))
         return pa.array(out, pa.bool_())
@@ -189,7 +193,7 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def across_components(members: DataFrame) -> DataFrame:
     """Plausible pairs (a, b) that share a bucket but no component.
 
-    ``members`` has bucket, doc_id, component and signature. Within a bucket,
+    ``members`` has bucket, doc_id, component (here, a family) and signature. Within a bucket,
     the sets outside its commonest component meet all others in blocks of about
     BLOCK, so no task holds a whole bucket. A pair is reported by the first
     band on which it agrees.
@@ -222,6 +226,52 @@ def across_components(members: DataFrame) -> DataFrame:
     return dealt.groupBy("bucket", "block").applyInArrow(compare, "a long, b long").distinct()
 
 
+def within_families(sets: DataFrame) -> DataFrame:
+    """Links (a, b) between sets of one family that join its components.
+
+    ``sets`` has family, doc_id, component, signature and members. The sets
+    outside a family's commonest component meet all others in blocks, so no
+    task holds a whole family.
+    """
+    mixed = sets.groupBy("family").agg(
+        F.mode("component", True).alias("main"), F.min("component").alias("low"), F.max("component").alias("high"),
+        F.sum(F.octet_length("members") / 8).alias("shingles"),
+    ).where("low <> high").select("family", "main", F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    rows = sets.join(mixed, "family").withColumn("outside", F.col("component") != F.col("main"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
+    dealt = rows.select("family", "doc_id", "component", "signature", "members", "outside", own.alias("own"),
+                        F.explode(F.when(F.col("outside"), everywhere).otherwise(F.array(own))).alias("block"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        table = group.combine_chunks()
+        column = lambda c: table[c].to_numpy()
+        signature, component, ids = matrix(table["signature"].combine_chunks()), column("component").copy(), column("doc_id")
+        data, bounds = utf8(table["members"].combine_chunks())
+        starts = bounds[:-1] // 8
+        sizes = np.diff(bounds) // 8
+        _, shingle = np.unique(data.view(np.uint64), return_inverse=True)
+        here, held = column("own") == column("block"), np.zeros(len(shingle), bool)
+        links = []
+        for q in np.flatnonzero(column("outside")):
+            other = np.flatnonzero(here & (component != component[q]))
+            other = other[plausible(np.broadcast_to(signature[q], (len(other), HASHES)), signature[other])[0]]
+            if not len(other):
+                continue
+            mine = shingle[starts[q]:starts[q] + sizes[q]]
+            held[mine] = True
+            shared = np.add.reduceat(held[shingle], starts, dtype=np.int64)[other]
+            held[mine] = False
+            for k in other[100 * shared >= SIMILAR * (sizes[q] + sizes[other] - shared)]:
+                if component[k] != component[q]:
+                    links.append((min(ids[q], ids[k]), max(ids[q], ids[k])))
+                    component[component == component[k]] = component[q]
+        pairs = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return dealt.groupBy("family", "block").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(documents: DataFrame, length: int = RUN) -> DataFrame:
     """Every document with n_shingles, component_id and kept: doc_id, n_shingles, component_id, kept.
 
@@ -239,17 +289,19 @@ def near_duplicates(documents: DataFrame, length: int = RUN) -> DataFrame:
 
     signed = lambda name: distinct.select(F.col("doc_id").alias(name), F.col("signature").alias(f"signature_{name}"))
     stars = members.where("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
-    rated = stars.join(signed("b"), "b").join(signed("a"), "a").select("a", "b", agreement("signature_a", "signature_b").alias("agreed"))
+    rated = stars.join(signed("b"), "b").join(signed("a"), "a").select("a", "b", agreement("signature_a", "signature_b").alias("agreed")).where("agreed IS NOT NULL").checkpoint()
     order = Window.partitionBy("b").orderBy(F.desc("agreed"), "a")  # BANDS rows at most
-    best = rated.where("agreed IS NOT NULL").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= LEADERS)
+    best = rated.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= LEADERS)
     whole = full_sets(documents, members.select("doc_id").distinct(), length).checkpoint()
     links = verified(best.select("a", "b"), whole).checkpoint()
 
-    joined = smallest_reachable(links)
-    component = F.coalesce("component", "doc_id").alias("component")
-    placed = members.join(joined, F.col("doc_id") == F.col("vertex"), "left").select("bucket", "doc_id", component)
-    rest = verified(across_components(placed.join(distinct, "doc_id")).checkpoint(), whole)
-    final = smallest_reachable(links.union(rest))
+    reached = lambda edges, name: smallest_reachable(edges).select(F.col("vertex").alias("doc_id"), F.col("component").alias(name))
+    families, components = reached(rated, "family"), reached(links, "component")
+    related = whole.join(families, "doc_id").join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    inner = within_families(related.join(distinct, "doc_id"))
+    placed = members.join(families, "doc_id", "left").select("bucket", "doc_id", F.coalesce("family", "doc_id").alias("component"))
+    outer = verified(across_components(placed.join(distinct, "doc_id")).checkpoint(), whole)
+    final = smallest_reachable(links.union(inner).union(outer))
 
     known = groups.join(final, F.col("first") == F.col("vertex"), "left").select("key", F.coalesce("component", "first").alias("reached"))
     out = sets.join(known, F.col("set_key") == F.col("key"), "left")

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from landfall.llm.texts import slices
 from landfall.sources.tables import read_table
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*+>""", re.S)
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]|=\s*+(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*+)?+)*+)>|<[!?/][^>]*+>""", re.S)
 CLASSES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 NAME = re.compile(r"[A-Za-z][a-z]*|[A-Z]+(?![a-z])")
@@ -38,13 +38,14 @@ INLINE = frozenset(
 ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 HOLDERS = frozenset("ul ol dl table select".split())
 CONTAINERS = frozenset("html body main article section div td center blockquote".split())
-# Words in a class, id or role that mark what isn't part of an article.
+# Words in a class, id or role by which elements are suspected of not being part of an article.
 NOISE = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner popup modal overlay "
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar sidebar aside widget widgets complementary "
     "header masthead footer contentinfo copyright legal cookie cookies consent notice notices alert newsletter subscribe signup login search "
-    "share sharing social related recommended comment comments respond disqus reply replies".split()
+    "share sharing social related recommended".split()
 )
+READERS = frozenset("comment comments respond disqus reply replies".split())  # what readers add may be longer than the article
 WINNERS = 0.1  # share of a host's votes from which on a path counts
 
 
@@ -55,10 +56,33 @@ class Element:
     depth: int
     dropped: bool
     parent: int
+    suspect: bool = False  # by its class, id or role
+    readers: bool = False  # suspected of holding readers' comments
     chars: int = 0  # of the text within it, links apart
     inside: list[int] = field(default_factory=list)  # its blocks, in page order
 
 
+def clear_suspects(elements: list[Element]) -> None:
+    """Take the blocks of suspected elements out of the page, but for those that hold its headline, or most of its text unless readers wrote it.
+
+    A name proves little: an article may be about social studies, and a post's header holds its title.
+    """
+    total, headlines = elements[0].chars, {k for e in elements if e.tag == "h1" for k in e.inside}
+    for e in elements:
+        inside = {*e.inside}
+        if not e.suspect or not inside or e.tag in ("article", "main") or inside & headlines or 2 * e.chars > total and not e.readers:
+            continue
+        chars, above = e.chars, e
+        while above.parent >= 0:
+            above = elements[above.parent]
+            above.inside = [k for k in above.inside if k not in inside]
+            above.chars -= chars
+        e.inside, e.chars, e.dropped = [], 0, True
+    for e in elements:  # parents come first
+        if e.parent >= 0 and elements[e.parent].dropped:
+            e.inside, e.chars, e.dropped = [], 0, True
+
+
 def parse(page: str) -> tuple[list[Element], list[str]]:
     """The containers of a page and its text blocks, without anything that isn't content."""
     elements, blocks = [Element("", "", 0, False, -1)], []
@@ -121,12 +145,14 @@ def parse(page: str) -> tuple[list[Element], list[str]]:
         marks = [(m[1].lower(), m[2] or m[3] or m[4] or "") for m in CLASSES.finditer(found[3])] if found[3] else []
         above = elements[open_[-1]]
         noisy = tag in DROPPED or bool(found[3] and HIDDEN.search(found[3]))
-        noisy = noisy or tag not in ("html", "body") and any(w.lower() in NOISE for _, value in marks for w in NAME.findall(value))
+        named_by = {w.lower() for _, value in marks for w in NAME.findall(value)} if tag not in ("html", "body") else set()
+        readers = bool(named_by & READERS)
         named = next((re.sub(r"\d+", "", value.split()[0]) for kind, value in marks if kind == "class" and value.split()), "")
         path = f"{above.path}>{tag}.{named}" if tag in CONTAINERS else above.path
-        elements.append(Element(tag, path, above.depth + (tag in CONTAINERS), above.dropped or noisy, open_[-1]))
+        elements.append(Element(tag, path, above.depth + (tag in CONTAINERS), above.dropped or noisy, open_[-1], readers or bool(named_by & NOISE), readers))
         open_.append(len(elements) - 1)
     flush()
+    clear_suspects(elements)
     return elements, blocks
 
 

@@ -1,9 +1,9 @@
 """Document quality from a convolutional network over raw bytes, trained and run in numpy.
 
 A text is covered from its first to its last byte by chunks that overlap by
-one filter width less a byte. Every filter slides over every chunk in steps
-of two bytes; its strongest response in a chunk is kept (max pooling). The chunks' responses are
-combined into one probability that the text is worth training on.
+one filter width less a byte. Every filter slides over every chunk, byte by
+byte; its strongest response in a chunk is kept (max pooling). The chunks'
+responses are combined into one probability that the text is worth training on.
 """
 
 from __future__ import annotations
@@ -23,9 +23,8 @@ from landfall.sources.tables import read_table
 
 WIDTH = 6  # bytes that a filter sees
 CHUNK = 256  # bytes by which chunks advance
-STRIDE = 2  # bytes by which filters advance
 FILTERS = 16
-BLOCK = 96  # chunks worked on at once, so that their responses fit a CPU cache
+BLOCK = 48  # chunks worked on at once, so that their responses fit a CPU cache
 THRESHOLD = 0.7
 
 
@@ -48,10 +47,10 @@ class ByteNetwork:
         return [self.filters, self.bias, self.output, self.offset]
 
     def pool(self, chunks: np.ndarray, where: bool = False):
-        """Each chunk's strongest response to each filter, and at which step it was."""
-        response = self.filters[0][chunks[:, 0:CHUNK:STRIDE]]
+        """Each chunk's strongest response to each filter, and at which byte it was."""
+        response = self.filters[0][chunks[:, :CHUNK]]
         for k in range(1, WIDTH):
-            response += self.filters[k][chunks[:, k:k + CHUNK:STRIDE]]
+            response += self.filters[k][chunks[:, k:k + CHUNK]]
         if not where:
             return response.max(axis=1) + self.bias
         at = response.argmax(axis=1)
@@ -121,7 +120,7 @@ def train(column: pa.Array, labels: np.ndarray, *, good_share: float = 0.8, epoc
             back = back * slope[owner][:, None] * (pooled > 0)
             filters = np.zeros_like(net.filters)
             for k in range(WIDTH):
-                seen = np.take_along_axis(chunks, where * STRIDE + k, axis=1)
+                seen = np.take_along_axis(chunks, where + k, axis=1)
                 np.add.at(filters[k], (seen, np.arange(FILTERS)[None, :]), back)
             slopes = [filters, back.sum(0), np.hstack([mean, most]).T @ slope, slope.sum(keepdims=True)]
             step += 1

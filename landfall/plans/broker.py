@@ -18,7 +18,7 @@ from landfall.functions.temporal import iso_instant, parse_iso_instant, utc_date
 from landfall.operators.sequence import DEFAULT_CHUNK, chunk_of, running_max
 from landfall.operators.rows import process_rows as run_rows
 from landfall.operators.tagged import tag_rows
-from landfall.schemas import RAW_COLUMNS
+from landfall.schemas import BROKER_COLUMNS, RAW_COLUMNS
 from landfall.sinks.versions import write_next_version
 from landfall.sources.broker import (
     STATUS_BAD_MESSAGE,
@@ -131,6 +131,23 @@ def redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.groupBy(*POSITION).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
+def compact_log(records: DataFrame) -> DataFrame:
+    """The record with the greatest offset of every topic, partition and key, unless it is a tombstone.
+
+    Records without a key are left out. Each task first reduces its records to
+    one per key, so a hot key sends one record per task.
+    """
+    by = ["topic", "partition", "key"]
+    latest = F.max_by(F.struct(*(c for c in BROKER_COLUMNS if c not in by)), "offset")
+    kept = records.where("key IS NOT NULL").groupBy(*by).agg(latest.alias("r")).where("r.value IS NOT NULL")
+    return kept.select(*(F.col(c if c in by else f"r.{c}").alias(c) for c in BROKER_COLUMNS))
+
+
+def compact_broker_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The broker log compacted to what consumers need to rebuild keyed state."""
+    return compact_log(broker_log(spark, tables_dir))
+
+
 def offset_gaps(spark: SparkSession, tables_dir: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Holes between consecutive present offsets of each topic partition."""
     offs = broker_log(spark, tables_dir).select(*POSITION).distinct()
@@ -300,6 +317,13 @@ REDELIVERED_SQL = """
 SELECT topic, "partition", "offset", count(*) AS copies FROM broker_records GROUP BY ALL HAVING count(*) > 1
 """
 
+COMPACT_LOG_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType, headers
+FROM (SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS rn
+      FROM broker_records WHERE key IS NOT NULL)
+WHERE rn = 1 AND value IS NOT NULL
+"""
+
 OFFSET_GAPS_SQL = """
 SELECT topic, "partition", prev AS after_offset, "offset" AS before_offset, "offset" - prev - 1 AS missing
 FROM (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev

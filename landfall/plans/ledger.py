@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.payloads import utf8_text
@@ -158,6 +158,26 @@ def account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
                     sums={"balance": F.col("amount")}).select("account_id", "entry_no", "id", "effective_timestamp", "amount", "balance")
 
 
+def balance_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which an account's reported closing balance lacked entries that were booked later, and their sum.
+
+    An entry is missing from the day it takes effect until the day before it is
+    booked (UTC). Amounts are summed up by account and day first; what is left
+    per account is at most one row a day.
+    """
+    day = lambda c: utc_date(F.col(c))
+    late = _base(spark, tables_dir, "ledger").where("amount IS NOT NULL").select(
+        "account_id", "amount", day("effective_timestamp").alias("due"), day("insertion_timestamp").alias("booked")).where("booked > due")
+    changes = late.select("account_id", F.inline(F.array(
+        F.struct(F.col("due").alias("first_day"), F.col("amount").alias("change")),
+        F.struct(F.col("booked").alias("first_day"), (-F.col("amount")).alias("change")))))
+    changes = changes.groupBy("account_id", "first_day").agg(F.sum("change").alias("change")).where("change <> 0")
+    days = Window.partitionBy("account_id").orderBy("first_day")
+    periods = changes.select("account_id", "first_day", F.date_sub(F.lead("first_day").over(days), 1).alias("last_day"),
+                             F.sum("change").over(days).alias("correction"))
+    return periods.where("correction <> 0")
+
+
 def with_balances(records: DataFrame, entries: DataFrame) -> DataFrame:
     """``records`` (topic, partition, offset, timestamp, account_id) with the entries of their account in effect by then.
 
@@ -195,3 +215,17 @@ WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", CAST(decod
 SELECT topic, "partition", "offset", "timestamp", r.account_id, count(l.effective_timestamp) AS entries, CAST(sum(l.amount) AS BIGINT) AS balance
 FROM r LEFT JOIN ledger l ON l.account_id = r.account_id AND l.effective_timestamp <= r."timestamp" GROUP BY ALL
 """
+
+# Reference SQL (DuckDB): every late entry on each day that lacks it, and runs of days with the same sum.
+BALANCE_CORRECTIONS_SQL = """
+WITH late AS (
+  SELECT account_id, amount, CAST(timezone('UTC', effective_timestamp) AS DATE) AS due, CAST(timezone('UTC', insertion_timestamp) AS DATE) AS booked
+  FROM ledger WHERE amount IS NOT NULL),
+days AS (
+  SELECT account_id, day, sum(amount) AS correction
+  FROM (SELECT account_id, amount, due + CAST(unnest(range(0, booked - due)) AS INTEGER) AS day FROM late WHERE booked > due) GROUP BY ALL),
+runs AS (
+  SELECT *, day - CAST(row_number() OVER (PARTITION BY account_id, correction ORDER BY day) AS INTEGER) AS run FROM days WHERE correction <> 0)
+SELECT account_id, CAST(min(day) AS DATE) AS first_day, CAST(max(day) AS DATE) AS last_day, CAST(correction AS BIGINT) AS correction
+FROM runs GROUP BY account_id, correction, run
+"""

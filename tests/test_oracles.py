@@ -14,17 +14,20 @@ CASES = [
     (raw.apply_message_defaults, raw.MESSAGE_DEFAULTS_SQL),
     (raw.dedupe_raw_messages, raw.LATEST_PER_ID_SQL),
     (raw.run_audit, raw.RUN_AUDIT_SQL),
+    (raw.repeated_loads, raw.REPEATED_LOADS_SQL),
     (raw.weekly_location_counts, raw.WEEKLY_LOCATION_COUNTS_SQL),
     (broker.broker_topic_scan, broker.TOPIC_SCAN_SQL),
     (broker.split_record_headers, broker.HEADER_ENTRIES_SQL),
     (broker.format_iso_instants, broker.ISO_INSTANTS_SQL),
     (broker.week_start_buckets, broker.WEEK_START_SQL),
     (broker.redelivered_records, broker.REDELIVERED_SQL),
+    (broker.compact_broker_log, broker.COMPACT_LOG_SQL),
     (broker.offset_gaps, broker.OFFSET_GAPS_SQL),
     (broker.late_records, broker.LATE_RECORDS_SQL),
     (broker.approx_heavy_keys, broker.HEAVY_KEYS_SQL),
     (ledger.weekly_ledger_amounts, ledger.WEEKLY_LEDGER_AMOUNTS_SQL),
     (ledger.format_iso_dates, ledger.ISO_DATES_SQL),
+    (ledger.balance_corrections, ledger.BALANCE_CORRECTIONS_SQL),
     (ledger.account_statements, ledger.ACCOUNT_STATEMENTS_SQL),
     (ledger.records_with_balance, ledger.RECORDS_WITH_BALANCE_SQL),
     (subscription.dedupe_topic_messages, subscription.DISTINCT_MESSAGES_SQL),

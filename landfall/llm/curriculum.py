@@ -89,16 +89,20 @@ def place(documents: DataFrame, ramps: Sequence[Ramp], *, epochs: float = 1.5, m
         for n, s, t, r, b, w in zip(names, sizes, wanted, used, before, words, strict=True)
     ]
     plan = documents.sparkSession.createDataFrame(
-        rows, "_source string, source_size long, target double, _start double, _end double, _before array<long>, _words array<long>"
+        rows, "source string, source_size long, target double, start double, end double, before array<long>, words array<long>"
     )
-    joined = sized.join(F.broadcast(plan), sized["source"].eqNullSafe(F.col("_source")))
+    # Columns of the documents may have any of these names, so each side is asked by its own.
+    joined = sized.alias("d").join(F.broadcast(plan).alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
+    size, target = F.col("d.size"), F.col("p.target")
+    order = F.xxhash64("d.doc_id", "d.text")
+    slot = F.pmod(order, F.lit(SLOTS)).cast("int")
     # Documents of a slot are spread over it by further bits of the hash.
     within = F.pmod(F.shiftrightunsigned(order, 20), F.lit(1 << 30)) / float(1 << 30)
-    middle = F.get("_before", slot) + within * (F.get("_words", slot) - F.col("size")) + F.col("size") / 2
-    reached = F.transform(F.sequence(F.lit(0), F.lit(most_repeats - 1)), lambda k: middle + k * F.col("source_size"))
-    taken = F.filter(reached, lambda x: x < F.col("target"))
-    positions = F.transform(taken, lambda x: when_reached(x / F.col("target"), F.col("_start"), F.col("_end")))
-    return joined.select(*sized.columns, "source_size", "target", positions.alias("positions"))
+    middle = F.get("p.before", slot) + within * (F.get("p.words", slot) - size) + size / 2
+    reached = F.transform(F.sequence(F.lit(0), F.lit(most_repeats - 1)), lambda k: middle + k * F.col("p.source_size"))
+    taken = F.filter(reached, lambda x: x < target)
+    positions = F.transform(taken, lambda x: when_reached(x / target, F.col("p.start"), F.col("p.end")))
+    return joined.select("d.*", "p.source_size", target, positions.alias("positions"))
 
 
 def in_training_order(placed: DataFrame) -> DataFrame:
@@ -114,6 +118,7 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the mix takes of every document, sorted by its first position in training; those not taken come last."""
     placed = place(read_table(spark, tables_dir, "documents").select("doc_id", "text", "source"), RAMPS)
     taken = (F.size("positions") * F.col("size")).cast("long").alias("taken")
+    # The hash divides the documents that have no position, so that they don't end up in one task.
     return placed.select("doc_id", "size", "source_size", "target", taken, "positions").orderBy(
-        F.get("positions", F.lit(0)).asc_nulls_last()
+        F.get("positions", F.lit(0)).asc_nulls_last(), F.xxhash64("doc_id")
     )

@@ -228,6 +228,30 @@ def test_mix_reaches_its_targets(documents, empty):
     assert curriculum.place(empty, curriculum.RAMPS).count() == 0
 
 
+def test_mix_passes_columns_of_any_name(documents):
+    names = ["start", "end", "before", "words", "_source", "_start", "target"]
+    more = documents.select("*", *(F.lit(k).alias(name) for k, name in enumerate(names)))
+    place = lambda df: {r.doc_id: r for r in curriculum.place(df, curriculum.RAMPS).collect()}
+    plain = place(documents)
+    for doc_id, row in place(more).items():
+        assert [row[name] for name in names[:-1]] == list(range(6))
+        assert (row.target, row.positions) == (plain[doc_id].target, plain[doc_id].positions)
+
+
+def test_documents_outside_the_mix_are_spread_over_tasks(spark, tmp_path):
+    rows = [(k, "a few words", "abc"[k % 3]) for k in range(6000)]  # the second source isn't needed whole
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        mixed = curriculum.mixed_documents(spark, str(tmp_path))
+        counts = [r["count"] for r in mixed.where("taken = 0").groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set(merging, before)
+    assert sum(counts) > 200 and max(counts) < 0.6 * sum(counts)
+
+
 def test_positions_follow_the_ramp(spark):
     # A source whose weight falls from 2 to 0 has given three quarters of its words at half time.
     t = spark.range(1).select(curriculum.when_reached(F.lit(0.75), F.lit(2.0), F.lit(0.0))).first()[0]

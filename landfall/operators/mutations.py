@@ -113,7 +113,7 @@ def table_changes(mutations: DataFrame, spec: KeyedTable) -> DataFrame:
     return ch.withColumn("_static_reason", static_reason(spec))
 
 
-def _fold(base: DataFrame, changes: DataFrame, spec: KeyedTable, phase: Column, chunk: int) -> tuple[DataFrame, DataFrame]:
+def fold_changes(base: DataFrame, changes: DataFrame, spec: KeyedTable, phase: Column, chunk: int) -> tuple[DataFrame, DataFrame]:
     """Events of touched keys (base rows first, then valid changes) with acceptance.
 
     ``phase`` orders changes before ``_seq`` (0 is reserved for the base row).
@@ -175,6 +175,12 @@ def _final_rows(events: DataFrame, spec: KeyedTable, group: list[str], *more: Co
     return events.groupBy(*group).agg(*aggs, *more)
 
 
+def table_after(events: DataFrame, untouched: DataFrame, spec: KeyedTable) -> DataFrame:
+    """The whole table after all events."""
+    final = _final_rows(events, spec, [spec.key]).where(F.col("_state.exists"))
+    return untouched.unionByName(final.select(spec.key, *[F.col(f"_w_{c}.v").alias(c) for c in spec.writable]))
+
+
 @dataclass
 class ApplyResult:
     """The new table, the rejected changes, and the per-change events both derive from.
@@ -212,7 +218,7 @@ def apply_changes(
     of sequence numbers one window task sees per key.
     """
     changes = table_changes(mutations, spec)
-    events, untouched = _fold(base.select(*spec.columns), changes, spec, F.lit(1), chunk)
+    events, untouched = fold_changes(base.select(*spec.columns), changes, spec, F.lit(1), chunk)
     rejected = rejected_changes(changes, events).withColumn("_table", F.lit(spec.name))
     if on_error == "fail":
         first = rejected.limit(1).collect()
@@ -220,9 +226,7 @@ def apply_changes(
             raise RejectedChangesError(f"rejected change {first[0].asDict()}; table left unchanged")
     elif on_error != "route":
         raise ValueError("on_error must be 'fail' or 'route'")
-    final = _final_rows(events, spec, [spec.key]).where(F.col("_state.exists"))
-    rows = final.select(spec.key, *[F.col(f"_w_{c}.v").alias(c) for c in spec.writable])
-    return ApplyResult(untouched.unionByName(rows), rejected, events)
+    return ApplyResult(table_after(events, untouched, spec), rejected, events)
 
 
 def net_changes(base: DataFrame, mutations: DataFrame, spec: KeyedTable, chunk: int = DEFAULT_CHUNK) -> DataFrame:
@@ -234,7 +238,7 @@ def net_changes(base: DataFrame, mutations: DataFrame, spec: KeyedTable, chunk:
     whatever order and however often it gets these changes.
     """
     changes = table_changes(mutations, spec)
-    events, _ = _fold(base.select(*spec.columns), changes, spec, F.lit(1), chunk)
+    events, _ = fold_changes(base.select(*spec.columns), changes, spec, F.lit(1), chunk)
     before = F.max(F.when(F.col("_op") == "base", F.struct(*spec.writable))).alias("_before")
     ends = _final_rows(events, spec, [spec.key], before)
     there, was_there = F.col("_state.exists"), F.col("_before").isNotNull()
@@ -262,7 +266,7 @@ def daily_snapshots(base: DataFrame, mutations: DataFrame, spec: KeyedTable,
     k = spec.key
     changes = table_changes(mutations, spec).withColumn("_day", utc_date(F.col("emitted_at")))
     day_index = F.unix_date(F.col("_day")).cast("long") + F.lit(1 << 32)
-    events, untouched = _fold(base.select(*spec.columns), changes, spec, day_index, chunk)
+    events, untouched = fold_changes(base.select(*spec.columns), changes, spec, day_index, chunk)
     events = events.withColumn(
         "_day", F.when(F.col("_op") == "base", F.lit(None).cast("date"))
         .otherwise(F.date_from_unix_date((F.col("_phase") - F.lit(1 << 32)).cast("int")))
@@ -340,7 +344,7 @@ def change_history(base: DataFrame, mutations: DataFrame, spec: KeyedTable, chun
     it, so the whole history comes from one chunked running maximum.
     """
     changes = table_changes(mutations, spec)
-    events, _ = _fold(base.select(*spec.columns), changes, spec, F.lit(1), chunk)
+    events, _ = fold_changes(base.select(*spec.columns), changes, spec, F.lit(1), chunk)
     op = F.col("_op")
     setter = op.isin("base", *SETTERS)
     values = {"_state": F.when(setter, F.struct("_phase", "_seq", (op != "delete").alias("exists")))}

@@ -15,6 +15,7 @@ from landfall.operators.mutations import (
     LEDGER,
     REASON_UNKNOWN_TABLE,
     TRANSACTIONS,
+    ApplyResult,
     apply_changes,
     change_history,
     daily_snapshots,
@@ -136,6 +137,11 @@ def store_applied_changes(spark: SparkSession, tables_dir: str, name: str, out_r
     spec = KEYED_TABLES[name]
     res = apply_changes(_base(spark, tables_dir, name), _mutations(spark, tables_dir), spec,
                         on_error=on_error, chunk=chunk)
+    return store_result(res, out_root)
+
+
+def store_result(res: ApplyResult, out_root: str) -> int:
+    """Store an applied log's table and rejected changes as the next version below ``out_root``."""
     res.events.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         version = write_next_version(res.table, f"{out_root.rstrip('/')}/table")

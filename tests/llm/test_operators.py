@@ -90,6 +90,21 @@ def test_anchor_with_very_many_passages(spark, monkeypatch):
     assert all((removed[k] >= 70) == (k % 2 == 1) for k in range(300))
 
 
+def test_very_large_groups_are_parted_without_repeating_their_bytes():
+    rng = random.Random(6)
+    large = [(f"{prose(rng, 9)[:30]}the same line is found everywhere".encode()[:80 - k % 20], k, 100 * k) for k in range(200)]
+    strings, places, size = [], {}, 0
+    for place, (piece, doc, begin) in suffix_dedup.parted(large, 7):
+        size += len(piece)
+        for at in range(len(piece) - 49):
+            strings.append((piece[at:at + 50], doc, begin + at))
+            places.setdefault(piece[at:at + 50], set()).add(place)
+    assert sorted(strings) == sorted((text[at:at + 50], doc, begin + at) for text, doc, begin in large for at in range(len(text) - 49))
+    assert all(len(x) == 1 for x in places.values())
+    assert size < 50 * len(strings) / 3
+    assert not list(suffix_dedup.parted([], 7))
+
+
 def test_a_task_tells_stretches_apart_by_whole_hashes():
     one = np.ones(2, np.int64)
     entries = suffix_dedup.as_entries(one.astype(np.uint64), np.array([7 << 32, 7 << 32 | 1], np.uint64), one, 60 * one, np.arange(2))

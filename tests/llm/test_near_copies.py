@@ -2,6 +2,9 @@
 
 import random
 
+import pyarrow as pa
+
+from landfall.llm import components
 from landfall.llm import near_duplicates as near
 
 
@@ -38,3 +41,11 @@ def test_copies_just_below_the_limit(spark, monkeypatch):
     rows = near.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert {r.doc_id: r.component_id for r in rows} == want
     assert sum(p.count() for p in pairs) <= 4 * len(texts)  # of 19,900 pairs
+
+
+def test_links_of_a_dense_group_are_contracted():
+    pairs = [(a, b) for a in range(10, 50) for b in range(a + 1, 50)] + [(70, 60), (80, 80), (60, 90)]
+    batches = [pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in some]) for some in (pairs[::2], pairs[1::2])]
+    links = {(r["a"], r["b"]) for batch in components.contracted(iter(batches)) for r in batch.to_pylist()}
+    smallest = {**{k: 10 for k in range(10, 50)}, 60: 60, 70: 60, 90: 60, 80: 80}
+    assert links == {*smallest.items(), *((b, a) for a, b in smallest.items())}

@@ -1,61 +1,24 @@
 """Sessions of activity per record key, kept right however late a record arrives.
 
-The state of a key is divided by UTC day, so that neither a busy key nor a long
-history makes it large, and a late record touches one day only. Whenever a
-day's sessions change, the whole day is written anew and replaces what was
-written before. Sessions that cross midnight are joined when they are read.
+Time is divided into slots as long as the gap that ends a session, so records
+of a key in one slot always belong together. The state of a key and slot is its
+first and last time and its number of records: a busy key doesn't make it
+large, and a late record touches one slot only. Whenever a slot changes, it is
+written anew and replaces what was written before. Sessions that span slots are
+joined when they are read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import batched
-
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from landfall.plans.broker import POSITION
 from landfall.streaming.batches import with_trigger
 from landfall.streaming.keyed_tables import PROVIDER, ROCKSDB
 
 GAP = 30 * 60 * 1_000_000  # microseconds without a record that end a session
-DAY = 24 * 60 * 60 * 1_000_000
-SESSIONS = "starts array<long>, ends array<long>, counts array<long>"
-
-Session = tuple[int, int, int]  # first record, last record, number of records
-
-
-def with_records(sessions: Iterable[Session], times: Iterable[int], gap: int) -> list[Session]:
-    """The sessions in order of time after one more record at each of ``times``."""
-    merged: list[Session] = []
-    for start, end, count in sorted([*sessions, *((t, t, 1) for t in times)]):
-        if merged and start - merged[-1][1] < gap:
-            first, last, before = merged.pop()
-            start, end, count = first, max(last, end), before + count
-        merged.append((start, end, count))
-    return merged
-
-
-class DaySessions(StatefulProcessor):
-    """State of a key and day: its sessions."""
-
-    def __init__(self, gap: int):
-        self.gap = gap
-
-    def init(self, handle) -> None:
-        self.sessions = handle.getValueState("sessions", SESSIONS)
-
-    def handleInputRows(self, key, rows, timers) -> Iterator[Row]:
-        sessions = list(zip(*self.sessions.get(), strict=True)) if self.sessions.exists() else []
-        for times in batched((r.time for r in rows), 10_000):
-            sessions = with_records(sessions, times, self.gap)
-        starts, ends, counts = map(list, zip(*sessions, strict=True))
-        self.sessions.update((starts, ends, counts))
-        yield Row(key=key[0], day=key[1], starts=starts, ends=ends, counts=counts)
-
-    def close(self) -> None:
-        pass
 
 
 def account_sessions(records: DataFrame, out_folder: str, checkpoint: str, *, gap: int = GAP,
@@ -63,34 +26,35 @@ def account_sessions(records: DataFrame, out_folder: str, checkpoint: str, *, ga
     """Group each key's broker records into sessions that end after ``gap`` microseconds without a record.
 
     Every position counts once, across restarts too; records without a key are
-    left out. Read the sessions with :func:`current_sessions`. Needs the RocksDB
-    state store.
+    left out. Read the sessions with :func:`current_sessions` and the same gap.
+    Needs the RocksDB state store.
     """
     if records.sparkSession.conf.get(PROVIDER) != ROCKSDB:
         raise ValueError(f"set {PROVIDER} to {ROCKSDB}: keyed state needs it")
     time = F.unix_micros("timestamp")
     once = records.where("key IS NOT NULL").select(*POSITION, "key", time.alias("time")).dropDuplicates(POSITION)
-    by_day = once.select("key", F.floor(F.col("time") / DAY).alias("day"), "time").groupBy("key", "day")
-    days = by_day.transformWithState(DaySessions(gap), f"key binary, day long, {SESSIONS}", "Append", "None")
+    slot = F.col("time") - F.pmod("time", F.lit(gap))
+    slots = once.groupBy("key", slot.alias("slot")).agg(
+        F.min("time").alias("start"), F.max("time").alias("end"), F.count(F.lit(1)).alias("count"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_folder.rstrip('/')}/batch_id={batch_id}")
 
-    w = days.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(handle)
+    w = slots.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handle)
     return with_trigger(w, available_now, processing_time).start()
 
 
 def current_sessions(spark: SparkSession, out_folder: str, gap: int = GAP) -> DataFrame:
     """All sessions as of the last micro-batch: key, started_at, ended_at, records."""
-    days = spark.read.parquet(out_folder).groupBy("key", "day").agg(
-        F.max_by(F.arrays_zip("starts", "ends", "counts"), "batch_id").alias("sessions"))
-    parts = days.select("key", F.inline("sessions"))
-    in_time = Window.partitionBy("key").orderBy("starts")  # sessions of a key, not its records
-    begins = F.coalesce(F.col("starts") - F.lag("ends").over(in_time) >= gap, F.lit(True))
-    numbered = parts.withColumn("begins", begins.cast("int")).withColumn("number", F.sum("begins").over(in_time))
+    # Slots only ever grow, so the widest values are the latest.
+    slots = spark.read.parquet(out_folder).groupBy("key", "slot").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.max("count").alias("count"))
+    in_time = Window.partitionBy("key").orderBy("start")  # slots of a key, not its records
+    begins = F.coalesce(F.col("start") - F.lag("end").over(in_time) >= gap, F.lit(True))
+    numbered = slots.withColumn("begins", begins.cast("int")).withColumn("number", F.sum("begins").over(in_time))
     return numbered.groupBy("key", "number").agg(
-        F.timestamp_micros(F.min("starts")).alias("started_at"), F.timestamp_micros(F.max("ends")).alias("ended_at"),
-        F.sum("counts").alias("records")).drop("number")
+        F.timestamp_micros(F.min("start")).alias("started_at"), F.timestamp_micros(F.max("end")).alias("ended_at"),
+        F.sum("count").alias("records")).drop("number")
 
 
 # Reference SQL (DuckDB) with the default gap: runs of the sorted records of a key.

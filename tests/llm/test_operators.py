@@ -5,6 +5,7 @@ All documents, pages and conversations here are made up for the tests.
 
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -342,3 +343,15 @@ def test_toxicity_on_unseen_texts(spark, empty):
     assert toxicity.score_toxicity(empty, model, keep=["doc_id"]).count() == 0
 
 
+def test_stretches_leave_no_shuffle_files(spark):
+    """They are stored, so their room is free again before the texts are shuffled."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+    before = shuffled()
+    docs = spark.createDataFrame([(k, f"{k} " + "one passage that all of these documents hold " * 3) for k in range(20)], "doc_id long, text string")
+    found = suffix_dedup.find_repeats(docs)
+    end = time.monotonic() + 10  # files go soon after, not at once
+    while shuffled() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert found.where("_repeats IS NOT NULL").count() == 19

@@ -43,3 +43,16 @@ def test_late_records_extend_and_join_sessions(spark, scratch, keyed_state):
     got = current_sessions(spark, f"{scratch}/out").collect()
     utc = lambda t: t.astimezone(timezone.utc)
     assert sorted([bytes(r.key), utc(r.started_at), utc(r.ended_at), r.records] for r in got) == expected(records)
+
+
+def test_keys_are_grouped_without_python(spark, scratch, keyed_state, capsys):
+    """A call per key would take most of the time where keys are many."""
+    records = [(b"%d" % n, None, "t", 0, n, MIDNIGHT, 0, None) for n in range(50)]
+    spark.createDataFrame(records, BROKER_RECORD).write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema(BROKER_RECORD).parquet(f"{scratch}/in")
+    query = account_sessions(stream, f"{scratch}/out", f"{scratch}/ck", available_now=True)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Python" not in plan
+    assert current_sessions(spark, f"{scratch}/out").count() == 50

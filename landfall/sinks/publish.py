@@ -8,9 +8,11 @@ task republishes the same ids and the subscriber can drop the copies.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,24 +60,34 @@ def publish(messages: DataFrame, topic: str, client_factory: Callable[[], TopicC
     if max_batch < 1:
         raise ValueError("max_batch must be at least 1")
 
-    def send_partition(rows):
-        send_rows(rows, topic, client_factory, max_batch)
+    def send(batches):
+        yield pa.record_batch({"sent": [send_messages(batches, topic, client_factory, max_batch)]})
 
-    messages.select("payload", "attributes").foreachPartition(send_partition)
+    sent = messages.select("payload", "attributes").mapInArrow(send, "sent long")
+    sent.write.format("noop").mode("overwrite").save()
 
 
-def send_rows(rows, topic: str, client_factory: Callable[[], TopicClient], max_batch: int = MAX_BATCH) -> int:
-    """Hand the (``payload``, ``attributes``) rows of one task to a new client, at most
+def _values(column: pa.Array) -> list:
+    """The column's Python values; NumPy turns it over whole, not value by value."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
+def messages_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bytes, dict[str, str]]]:
+    """The rows of Arrow batches as messages; attributes that are NULL are empty."""
+    for batch in batches:
+        attributes = batch.column("attributes")
+        keys, values, ends = _values(attributes.keys), _values(attributes.items), _values(attributes.offsets)
+        for payload, start, end in zip(_values(batch.column("payload")), ends, ends[1:]):
+            yield bytes(payload), dict(zip(keys[start:end], values[start:end]))
+
+
+def send_messages(batches: Iterable[pa.RecordBatch], topic: str, client_factory: Callable[[], TopicClient],
+                  max_batch: int = MAX_BATCH) -> int:
+    """Hand the ``payload`` and ``attributes`` of one task's rows to a new client, at most
     ``max_batch`` per call; return the number of messages sent."""
     client = client_factory()
-    batch, sent = [], 0
-    for r in rows:
-        batch.append((bytes(r["payload"]), dict(r["attributes"] or {})))
-        if len(batch) == max_batch:
-            client.publish(topic, batch)
-            sent += len(batch)
-            batch = []
-    if batch:
+    messages, sent = messages_of(batches), 0
+    while batch := list(islice(messages, max_batch)):
         client.publish(topic, batch)
         sent += len(batch)
     close = getattr(client, "close", None)

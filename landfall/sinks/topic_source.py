@@ -24,9 +24,9 @@ from dataclasses import dataclass
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceStreamWriter, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceStreamArrowWriter, WriterCommitMessage
 
-from landfall.sinks.publish import MAX_BATCH, send_rows
+from landfall.sinks.publish import MAX_BATCH, send_messages
 
 FORMAT = "landfall_topic"
 
@@ -45,18 +45,22 @@ class PublishedCount(WriterCommitMessage):
     messages: int
 
 
-class _TopicWriter(DataSourceWriter):
+class _TopicOptions:
     def __init__(self, options: dict[str, str]):
         self.topic = options["topic"]
         self.client = options["client"]
         self.max_batch = int(options.get("max_batch", MAX_BATCH))
 
     def write(self, iterator):
-        sent = send_rows(iterator, self.topic, _decode_client_factory(self.client), self.max_batch)
+        sent = send_messages(iterator, self.topic, _decode_client_factory(self.client), self.max_batch)
         return PublishedCount(sent)
 
 
-class _TopicStreamWriter(_TopicWriter, DataSourceStreamWriter):
+class _TopicWriter(_TopicOptions, DataSourceArrowWriter):
+    pass
+
+
+class _TopicStreamWriter(_TopicOptions, DataSourceStreamArrowWriter):
     def commit(self, messages, batchId):
         pass
 

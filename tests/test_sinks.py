@@ -3,14 +3,17 @@ import os
 import time
 import uuid
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSourceArrowWriter, DataSourceStreamArrowWriter
 
 from landfall.plans.raw import raw_table
 from landfall.sinks.files import read_by_week, write_by_week
 from landfall.sinks.keyed_store import batches_by_bytes, send_changes
-from landfall.sinks.publish import publish, records_as_messages, rows_as_messages
+from landfall.sinks.publish import messages_of, publish, records_as_messages, rows_as_messages
 from landfall.sinks.text import read_lines, write_json_lines
+from landfall.sinks.topic_source import TopicDataSource
 from landfall.schemas import RAW_TABLE
 
 
@@ -72,6 +75,18 @@ def test_publish_in_batches_with_stable_ids(spark, data_dir, scratch):
     assert len(set(ids_a)) == len(keys)
 
 
+def test_messages_come_from_whole_arrow_columns():
+    attributes = [[("n", "0")], None, [], [("a", "\u00fc"), ("b", None)], [("a", "4")]]
+    table = pa.table({"payload": pa.array([b"0", b"1", b"", b"\xff\x00", b"4"], pa.binary()),
+                      "attributes": pa.array(attributes, pa.map_(pa.string(), pa.string()))})
+    want = [(b"0", {"n": "0"}), (b"1", {}), (b"", {}), (b"\xff\x00", {"a": "\u00fc", "b": None}), (b"4", {"a": "4"})]
+    assert list(messages_of(table.to_batches())) == want
+    assert list(messages_of([b.slice(1, 3) for b in table.to_batches()])) == want[1:4]
+    source = TopicDataSource({"topic": "t", "client": ""})
+    assert isinstance(source.writer(None, False), DataSourceArrowWriter)
+    assert isinstance(source.streamWriter(None, False), DataSourceStreamArrowWriter)
+
+
 def test_bridge_attributes(spark):
     # Made-up broker records for the test.
     rows = [(b"k", b"v", "t", 0, 5, None, 0, [("h", b"1"), ("h", b"2"), ("message_key", b"x")]),

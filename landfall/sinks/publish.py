@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.json_out import key_fingerprint, row_json
-from landfall.sources.broker import headers_as_attributes
+from landfall.sources.broker import HEADERS, headers_as_attributes
 
 MAX_BATCH = 10
 
@@ -45,11 +45,12 @@ def records_as_messages(records: DataFrame, id_attribute: str = "message_key") -
     """Broker records with a value as messages: the value bytes unchanged, headers
     as attributes (last repeated key wins) plus the position-derived id."""
     live = records.where(F.col("value").isNotNull())
-    attrs = F.map_concat(
-        F.map_filter(headers_as_attributes(F.col("headers")), lambda k, v: k != F.lit(id_attribute)),
-        F.create_map(F.lit(id_attribute), position_id(F.col("topic"), F.col("partition"), F.col("offset"))),
+    position = position_id(F.col("topic"), F.col("partition"), F.col("offset")).cast("binary")
+    headers = F.concat(
+        F.coalesce(F.col("headers"), F.array().cast(HEADERS)),
+        F.array(F.struct(F.lit(id_attribute).alias("key"), position.alias("value"))),
     )
-    return live.select(F.col("value").alias("payload"), attrs.alias("attributes"))
+    return live.select(F.col("value").alias("payload"), headers_as_attributes(headers).alias("attributes"))
 
 
 def publish(messages: DataFrame, topic: str, client_factory: Callable[[], TopicClient],

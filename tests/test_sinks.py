@@ -99,6 +99,22 @@ def test_bridge_attributes(spark):
     assert first.attributes == {"h": "2", "message_key": "t/0/5"}
 
 
+def test_attributes_of_unusual_headers(spark):
+    # Made-up headers for the test: NULL and repeated keys, NULL values, bytes that are not UTF-8.
+    cases = [([("a", b"1"), ("b", "\u00fc".encode())], {"a": "1", "b": "\u00fc"}),
+             ([("a", None), ("b", b"")], {"a": None, "b": ""}),
+             ([(None, b"1"), ("b", b"2")], {"b": "2"}),
+             ([("a", b"1"), ("b", b"2"), ("a", None)], {"b": "2", "a": None}),
+             ([("a", b"\xc3"), ("b", b"\xbc")], {"a": "\ufffd", "b": "\ufffd"}),
+             ([("message_key", b"x"), ("a", b"1")], {"a": "1"}),
+             ([], {}), (None, {})]
+    from landfall.schemas import BROKER_RECORD
+    rows = [(None, b"v", "t", 0, i, None, 0, headers) for i, (headers, _) in enumerate(cases)]
+    out = records_as_messages(spark.createDataFrame(rows, BROKER_RECORD)).select(F.map_entries("attributes")).collect()
+    got = {r[0][-1].value: [tuple(entry) for entry in r[0]] for r in out}
+    assert got == {f"t/0/{i}": [*want.items(), ("message_key", f"t/0/{i}")] for i, (_, want) in enumerate(cases)}
+
+
 def test_byte_batches():
     items = [b"x" * 4000, b"y" * 4000, b"z" * 4000, b"w" * 20000, b"v"]
     batches = list(batches_by_bytes(iter(items), 10240))
